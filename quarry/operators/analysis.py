@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import analyze, markup_strip, term_count_entries
+from quarry.reference_sql import INDEX_CTE, QUERY_CTE, clean_sql
 
 ROW_TERM_TYPE = "array<struct<term:string,n:int>>"
 
@@ -108,3 +109,30 @@ def query_frequency(queries: DataFrame) -> DataFrame:
             F.max("asked_at").alias("last_asked"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the analysis jobs; see ``quarry.reference_sql``.
+
+MARKUP_STRIP_SQL = f"WITH {INDEX_CTE} SELECT file, line_no, doc_id, {clean_sql('body')} AS clean FROM corpus"
+TOKENIZE_SQL = f"WITH {INDEX_CTE} SELECT file, line_no, doc_id, tokens, doc_len::INTEGER AS doc_len FROM tok_len"
+DISTINCT_TERMS_SQL = f"WITH {INDEX_CTE} SELECT file, line_no, doc_id, term FROM row_term"
+QUERY_TERMS_SQL = f"WITH {QUERY_CTE} SELECT query_id, pos, term, q_len FROM q_terms"
+QUERY_TF_SQL = f"WITH {QUERY_CTE} SELECT query_id, term, q_len, q_tf FROM q_tf"
+WORD_COUNT_SQL = f"""WITH {INDEX_CTE}
+SELECT word, count(*) AS n FROM (SELECT unnest(string_split(body, ' ')) AS word FROM corpus WHERE body IS NOT NULL)
+WHERE word <> '' GROUP BY word"""
+QUERY_FREQUENCY_SQL = f"""WITH {QUERY_CTE},
+normal AS (SELECT q.query_id, array_to_string(t.tokens, ' ') AS normalised, s.asked_at
+           FROM q_tok t JOIN search_queries s USING (query_id) JOIN queries q USING (query_id))
+SELECT normalised, count(*) AS n_queries, min(asked_at) AS first_asked, max(asked_at) AS last_asked
+FROM normal WHERE normalised <> '' GROUP BY normalised"""
+
+REFERENCE_SQL = {
+    "markup_strip": MARKUP_STRIP_SQL,
+    "tokenize": TOKENIZE_SQL,
+    "distinct_terms": DISTINCT_TERMS_SQL,
+    "query_terms": QUERY_TERMS_SQL,
+    "query_tf": QUERY_TF_SQL,
+    "word_count": WORD_COUNT_SQL,
+    "query_frequency": QUERY_FREQUENCY_SQL,
+}

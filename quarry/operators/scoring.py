@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from quarry.reference_sql import QUERY_CTE
 
 # A broadcast side is accepted up to this many rows; beyond it joins shuffle.
 BROADCAST_ROWS = 2_000_000
@@ -78,3 +79,16 @@ def score_queries(
     norms = broadcast_if_small(query_norm(qweights))
     parts = cosine_parts(match_postings(qweights, postings))
     return cosine_score(parts, norms, single_token_rule)
+
+
+# Reference SQL (DuckDB) for the scoring jobs; see ``quarry.reference_sql``.
+
+QUERY_WEIGHTS_SQL = f"WITH {QUERY_CTE} SELECT query_id, term, q_weight FROM q_w"
+QUERY_NORM_SQL = f"WITH {QUERY_CTE} SELECT query_id, q_norm FROM q_norm"
+COSINE_PARTS_SQL = f"WITH {QUERY_CTE} SELECT query_id, doc_id, dot, sum_sq FROM parts"
+
+REFERENCE_SQL = {
+    "query_weights": QUERY_WEIGHTS_SQL,
+    "query_norm": QUERY_NORM_SQL,
+    "cosine_parts": COSINE_PARTS_SQL,
+}

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.analysis import row_terms
+from quarry.reference_sql import DOCUMENTS_CORPUS, INDEX_CTE, index_cte
 
 
 def term_stats(tokenized: DataFrame) -> DataFrame:
@@ -120,3 +121,41 @@ def index_stats(tokenized: DataFrame, stats: DataFrame) -> DataFrame:
         terms.select("n_postings").scalar().alias("n_postings"),
         "n_empty",
     )
+
+
+# Reference SQL (DuckDB) for the weighting jobs; see ``quarry.reference_sql``.
+
+CORPUS_SIZE_SQL = f"WITH {INDEX_CTE} SELECT n_docs FROM n_docs"
+DOC_FREQUENCY_SQL = f"WITH {INDEX_CTE} SELECT term, df FROM df"
+TERM_FREQUENCY_SQL = f"WITH {INDEX_CTE} SELECT term, doc_id, tf FROM tf"
+TERM_COUNTS_SQL = f"WITH {INDEX_CTE} SELECT term, doc_id, n::BIGINT AS n FROM tf"
+IDF_SQL = f"WITH {INDEX_CTE} SELECT term, idf FROM idf"
+IDF_PLAIN_SQL = f"WITH {INDEX_CTE} SELECT term, idf - 1 AS idf FROM idf"
+TFIDF_SQL = f"WITH {INDEX_CTE} SELECT term, doc_id, weight FROM tfidf"
+VOCABULARY_SQL = f"WITH {INDEX_CTE} SELECT term, df, cf, idf FROM idf"
+BUILD_INDEX_SQL = f"WITH {INDEX_CTE} SELECT term, doc_id, tf, idf, weight FROM tfidf"
+BUILD_INDEX_DOCUMENTS_SQL = (
+    f"WITH {index_cte(DOCUMENTS_CORPUS)} SELECT term, doc_id, tf, idf, weight FROM tfidf"
+)
+INDEX_STATS_SQL = f"""WITH {INDEX_CTE}
+SELECT (SELECT n_docs FROM n_docs) AS n_docs,
+       (SELECT coalesce(sum(doc_len), 0)::BIGINT FROM tok_len) AS n_tokens,
+       (SELECT count(*) FROM df) AS n_terms,
+       (SELECT count(*) FROM tfidf) AS n_postings,
+       (SELECT count(*) FROM tok_len WHERE doc_len = 0) AS n_empty"""
+INDEX_READ_SQL = f"WITH {INDEX_CTE} SELECT term, doc_id, weight, idf, n_docs FROM tfidf, n_docs"
+
+REFERENCE_SQL = {
+    "corpus_size": CORPUS_SIZE_SQL,
+    "doc_frequency": DOC_FREQUENCY_SQL,
+    "term_frequency": TERM_FREQUENCY_SQL,
+    "term_counts": TERM_COUNTS_SQL,
+    "idf": IDF_SQL,
+    "idf_plain": IDF_PLAIN_SQL,
+    "tfidf": TFIDF_SQL,
+    "vocabulary": VOCABULARY_SQL,
+    "build_index": BUILD_INDEX_SQL,
+    "build_index_documents": BUILD_INDEX_DOCUMENTS_SQL,
+    "index_stats": INDEX_STATS_SQL,
+    "index_read": INDEX_READ_SQL,
+}

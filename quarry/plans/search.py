@@ -32,6 +32,13 @@ from quarry.operators.scoring import (
 )
 from quarry.operators.weights import corpus_size, idf_expr
 from quarry.plans.index import SavedIndex
+from quarry.reference_sql import (
+    BENCHMARK_QUERIES,
+    DOCUMENTS_CORPUS,
+    QUERY_CTE,
+    query_cte,
+    tokens_sql,
+)
 
 # Up to this many distinct query terms are also pushed to the index scan as literals.
 LITERAL_TERMS = 1000
@@ -39,8 +46,6 @@ LITERAL_TERMS = 1000
 QUERY_SCHEMA = T.StructType(
     [T.StructField("query_id", T.LongType()), T.StructField("text", T.StringType())]
 )
-
-
 def one_query(spark: SparkSession, text: str | None, query_id: int = 0) -> DataFrame:
     """A query log of one query, for the single-string programs."""
     return spark.createDataFrame([(query_id, text)], QUERY_SCHEMA)
@@ -174,3 +179,46 @@ def zero_hit_queries(queries: DataFrame, scores: DataFrame) -> DataFrame:
     )
     return missed.select("query_id", "text", reason.alias("reason"))
 
+
+# Reference SQL (DuckDB) for the search jobs; see ``quarry.reference_sql``.
+
+SEARCH_INDEX_SQL = f"WITH {QUERY_CTE} SELECT query_id, doc_id, score FROM cosine"
+CANDIDATE_POSTS_SQL = f"""WITH {QUERY_CTE},
+held AS (SELECT DISTINCT term, doc_id FROM tf),
+qd AS (SELECT DISTINCT query_id, term FROM q_terms)
+SELECT query_id, doc_id, count(*)::INTEGER AS n_matched FROM qd JOIN held USING (term) GROUP BY ALL"""
+TFIDF_FOR_QUERY_SQL = f"""WITH {QUERY_CTE},
+qd AS (SELECT DISTINCT query_id, term FROM q_terms)
+SELECT query_id, term, doc_id, weight FROM qd JOIN tfidf USING (term)"""
+SEARCH_SQL = f"""WITH {QUERY_CTE},
+r AS (SELECT query_id, doc_id, one_shot AS score,
+             row_number() OVER (PARTITION BY query_id ORDER BY round(one_shot, 6) DESC, doc_id) AS rank
+      FROM cosine),
+bodies AS (SELECT doc_id, arg_max(body, file || lpad(line_no::VARCHAR, 20, '0')) AS body
+           FROM corpus GROUP BY doc_id)
+SELECT query_id, rank::INTEGER AS rank, doc_id, score, body FROM r JOIN bodies USING (doc_id) WHERE rank <= 10"""
+FETCH_BODIES_SQL = f"""WITH {QUERY_CTE},
+r AS (SELECT query_id, doc_id,
+             row_number() OVER (PARTITION BY query_id ORDER BY round(one_shot, 6) DESC, doc_id) AS rank
+      FROM cosine)
+SELECT query_id, doc_id, body FROM r JOIN corpus USING (doc_id) WHERE rank <= 10"""
+ZERO_HIT_QUERIES_SQL = f"""WITH {QUERY_CTE}
+SELECT query_id, text,
+       CASE WHEN text IS NULL OR len({tokens_sql('text')}) = 0 THEN 'no_tokens' ELSE 'unknown_terms' END AS reason
+FROM queries WHERE query_id NOT IN (SELECT query_id FROM cosine)"""
+SEARCH_DOCUMENTS_SQL = f"""WITH {query_cte(DOCUMENTS_CORPUS, BENCHMARK_QUERIES)},
+r AS (SELECT query_id, doc_id, one_shot AS score,
+             row_number() OVER (PARTITION BY query_id ORDER BY round(one_shot, 6) DESC, doc_id) AS rank
+      FROM cosine)
+SELECT query_id, rank::INTEGER AS rank, doc_id, score, body FROM r JOIN corpus USING (doc_id) WHERE rank <= 10"""
+
+REFERENCE_SQL = {
+    "search_index": SEARCH_INDEX_SQL,
+    "candidate_posts": CANDIDATE_POSTS_SQL,
+    "tfidf_for_query": TFIDF_FOR_QUERY_SQL,
+    "search": SEARCH_SQL,
+    "fetch_bodies": FETCH_BODIES_SQL,
+    "zero_hit_queries": ZERO_HIT_QUERIES_SQL,
+    "search_documents": SEARCH_DOCUMENTS_SQL,
+    "results_write_ids": f"SELECT query_id, rank, doc_id, score FROM ({SEARCH_SQL})",
+}

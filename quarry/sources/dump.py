@@ -24,6 +24,7 @@ from quarry.functions.xml import (
     trim_ws,
     unescape_xml,
 )
+from quarry.reference_sql import POST_ROWS_CTE
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -252,3 +253,10 @@ def quarantined(loaded: DataFrame) -> DataFrame:
     return loaded.filter(F.col("outcome") == "quarantine").select(
         "file", "line_no", "value", "reason"
     )
+
+
+# Reference SQL (DuckDB) for the post rows; see ``quarry.reference_sql``.
+
+POST_ROWS_SQL = f"WITH {POST_ROWS_CTE} SELECT file, line_no, doc_id, post_type, body FROM post_rows"
+
+REFERENCE_SQL = {"post_rows": POST_ROWS_SQL}

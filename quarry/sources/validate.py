@@ -19,6 +19,7 @@ from quarry.functions.xml import (
     trim_ws,
 )
 from quarry.sources.dump import classify_lines, post_rows
+from quarry.reference_sql import POST_ROWS_CTE, WS
 
 
 def validate_envelope(lines: DataFrame) -> DataFrame:
@@ -109,3 +110,19 @@ def dump_profile(lines: DataFrame) -> DataFrame:
         n(F.col("kind") == "bad").alias("n_bad"),
         n(no_id).alias("n_no_id"),
     )
+
+
+# Reference SQL (DuckDB) for the id checks; see ``quarry.reference_sql``.
+
+VALIDATE_IDS_SQL = f"""WITH {POST_ROWS_CTE}
+SELECT count(*) AS n_rows, count(doc_id) AS n_valid, count(DISTINCT doc_id) AS n_distinct,
+       count(*) = count(doc_id) AND count(doc_id) = count(DISTINCT doc_id) AS ok FROM post_rows"""
+DUPLICATE_IDS_SQL = f"""WITH {POST_ROWS_CTE},
+keyed AS (SELECT r.doc_id, r.file, r.line_no, trim(t.text, {WS}) AS t
+          FROM post_rows r JOIN post_text t USING (file, line_no) WHERE r.doc_id IS NOT NULL)
+SELECT doc_id, count(*) AS n_rows, count(DISTINCT t) AS n_variants,
+       arg_min(file, file || lpad(line_no::VARCHAR, 20, '0')) AS first_file,
+       arg_min(line_no, file || lpad(line_no::VARCHAR, 20, '0')) AS first_line_no
+FROM keyed GROUP BY doc_id HAVING count(*) >= 2"""
+
+REFERENCE_SQL = {"validate_ids": VALIDATE_IDS_SQL, "duplicate_ids": DUPLICATE_IDS_SQL}
