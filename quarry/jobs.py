@@ -288,8 +288,9 @@ def query_norm(spark: SparkSession, root: str) -> DataFrame:
 
 def cosine_parts(spark: SparkSession, root: str) -> DataFrame:
     qtf = analysis.query_tf(analysis.query_terms(query_log(spark, root)))
-    postings, idf_table = search_plan.query_postings(corpus(spark, root), qtf)
-    qweights = scoring.broadcast_if_small(scoring.query_weights(qtf, idf_table.select("term", "idf")))
+    small = scoring.is_small(qtf)
+    postings, idf_table = search_plan.query_postings(corpus(spark, root), qtf, small)
+    qweights = scoring.broadcast_when(scoring.query_weights(qtf, idf_table.select("term", "idf")), small)
     return scoring.cosine_parts(scoring.match_postings(qweights, postings))
 
 
@@ -341,8 +342,10 @@ def tfidf_for_query(spark: SparkSession, root: str) -> DataFrame:
 
 def fetch_bodies(spark: SparkSession, root: str) -> DataFrame:
     posts = corpus(spark, root)
-    hits = search_plan.search(posts, query_log(spark, root)).select("query_id", "doc_id")
-    return search_plan.fetch_bodies(posts, hits).select("query_id", "doc_id", "body")
+    queries = query_log(spark, root)
+    hits = search_plan.search(posts, queries).select("query_id", "doc_id")
+    small = search_plan.hits_are_small(queries)
+    return search_plan.fetch_bodies(posts, hits, small).select("query_id", "doc_id", "body")
 
 
 def results_write_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -354,9 +357,11 @@ def results_write_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def results_write_bodies(spark: SparkSession, root: str) -> DataFrame:
     posts = corpus(spark, root)
-    hits = search_plan.search(posts, query_log(spark, root)).select("query_id", "doc_id")
+    queries = query_log(spark, root)
+    hits = search_plan.search(posts, queries).select("query_id", "doc_id")
+    small = search_plan.hits_are_small(queries)
     out = new_work_dir(spark, "result-bodies")
-    results.write_result_bodies(search_plan.fetch_bodies(posts, hits), out)
+    results.write_result_bodies(search_plan.fetch_bodies(posts, hits, small), out)
     return results.read_result_bodies(spark, out)
 
 

@@ -17,16 +17,24 @@ from quarry.reference_sql import QUERY_CTE
 BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows (counts at most ``max_rows + 1``).
 
-    The check is a count, so only pass tables that are cheap to count (query
-    sides, per-query summaries).  Larger tables are returned unmarked and the
-    planner shuffles them.
+    Only pass tables that are cheap to compute, such as a query log's terms:
+    the sizes of the tables derived from them (weights, norms, hits) are
+    bounded by this one count, so they need no count of their own.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
+    """``df`` marked for broadcast when its size bound was checked small."""
+    return F.broadcast(df) if small else df
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a cheap-to-count ``df`` for broadcast when it holds at most ``max_rows`` rows."""
+    return broadcast_when(df, is_small(df, max_rows))
 
 
 def query_weights(qtf: DataFrame, idf_table: DataFrame) -> DataFrame:
@@ -72,11 +80,20 @@ def cosine_score(parts: DataFrame, norms: DataFrame, single_token_rule: bool = F
 
 
 def score_queries(
-    qtf: DataFrame, idf_table: DataFrame, postings: DataFrame, single_token_rule: bool = False
+    qtf: DataFrame,
+    idf_table: DataFrame,
+    postings: DataFrame,
+    single_token_rule: bool = False,
+    small: bool | None = None,
 ) -> DataFrame:
-    """Query term shares, IDF and postings in, ``(query_id, doc_id, score)`` out."""
-    qweights = broadcast_if_small(query_weights(qtf, idf_table))
-    norms = broadcast_if_small(query_norm(qweights))
+    """Query term shares, IDF and postings in, ``(query_id, doc_id, score)`` out.
+
+    ``small`` says whether ``qtf`` passed the broadcast size check; weights
+    and norms have at most as many rows, so they follow the same decision.
+    """
+    small = is_small(qtf) if small is None else small
+    qweights = broadcast_when(query_weights(qtf, idf_table), small)
+    norms = broadcast_when(query_norm(qweights), small)
     parts = cosine_parts(match_postings(qweights, postings))
     return cosine_score(parts, norms, single_token_rule)
 

@@ -23,11 +23,8 @@ from quarry.operators.ranking import K, top_k
 from quarry.operators.scoring import (
     BROADCAST_ROWS,
     broadcast_if_small,
-    cosine_parts,
-    cosine_score,
-    match_postings,
-    query_norm,
-    query_weights,
+    broadcast_when,
+    is_small,
     score_queries,
 )
 from quarry.operators.weights import corpus_size, idf_expr
@@ -51,15 +48,18 @@ def one_query(spark: SparkSession, text: str | None, query_id: int = 0) -> DataF
     return spark.createDataFrame([(query_id, text)], QUERY_SCHEMA)
 
 
-def query_postings(corpus: DataFrame, qtf: DataFrame) -> tuple[DataFrame, DataFrame]:
+def query_postings(
+    corpus: DataFrame, qtf: DataFrame, small: bool | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The index restricted to the query terms: ``(postings, idf)``.
 
     ``postings`` is ``(term, doc_id, tf, idf, weight)`` and ``idf`` is
     ``(term, df, idf)`` for the query terms that occur in the corpus.
+    ``small`` is the broadcast decision for the query side (checked on
+    ``qtf`` when not given); the restricted IDF has at most as many rows.
     """
-    qset = qtf.select("term").distinct()
-    small = qset.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    qset = F.broadcast(qset) if small else qset
+    small = is_small(qtf) if small is None else small
+    qset = broadcast_when(qtf.select("term").distinct(), small)
     per_row = row_terms(tokenize(corpus)).join(qset, "term", "left_semi")
     share = F.col("n") / F.col("doc_len")
     stats = per_row.groupBy("term", "doc_id").agg(
@@ -78,8 +78,9 @@ def query_postings(corpus: DataFrame, qtf: DataFrame) -> tuple[DataFrame, DataFr
 def tfidf_for_query(corpus: DataFrame, queries: DataFrame) -> DataFrame:
     """``(query_id, term, doc_id, weight)`` for every distinct query term a post holds."""
     qtf = query_tf(query_terms(queries))
-    postings, _ = query_postings(corpus, qtf)
-    pairs = broadcast_if_small(qtf.select("query_id", "term"))
+    small = is_small(qtf)
+    postings, _ = query_postings(corpus, qtf, small)
+    pairs = broadcast_when(qtf.select("query_id", "term"), small)
     return postings.join(pairs, "term").select("query_id", "term", "doc_id", "weight")
 
 
@@ -87,7 +88,7 @@ def candidate_posts(corpus: DataFrame, queries: DataFrame) -> DataFrame:
     """``(query_id, doc_id, n_matched)``: posts holding any query term, and how many."""
     qtf = query_tf(query_terms(queries))
     qpairs = qtf.select("query_id", "term")
-    small = qpairs.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    small = is_small(qpairs)
     qset = qpairs.select("term").distinct()
     held = row_terms(tokenize(corpus)).join(F.broadcast(qset) if small else qset, "term", "left_semi")
     held = held.select("term", "doc_id").distinct()
@@ -95,19 +96,28 @@ def candidate_posts(corpus: DataFrame, queries: DataFrame) -> DataFrame:
     return matched.groupBy("query_id", "doc_id").agg(F.count(F.lit(1)).cast("int").alias("n_matched"))
 
 
-def score_corpus(corpus: DataFrame, queries: DataFrame, single_token_rule: bool) -> DataFrame:
+def score_corpus(
+    corpus: DataFrame, queries: DataFrame, single_token_rule: bool, small: bool | None = None
+) -> DataFrame:
     """``(query_id, doc_id, score)`` for every match, straight from the corpus."""
     qtf = query_tf(query_terms(queries))
-    postings, idf_table = query_postings(corpus, qtf)
-    return score_queries(qtf, idf_table.select("term", "idf"), postings, single_token_rule)
+    small = is_small(qtf) if small is None else small
+    postings, idf_table = query_postings(corpus, qtf, small)
+    return score_queries(qtf, idf_table.select("term", "idf"), postings, single_token_rule, small)
 
 
-def latest_bodies(corpus: DataFrame, hits: DataFrame) -> DataFrame:
+def hits_are_small(queries: DataFrame, k: int = K) -> bool:
+    """Whether ``k`` hits per query stay within the broadcast bound (checked on the log)."""
+    return is_small(queries.select("query_id"), BROADCAST_ROWS // max(k, 1))
+
+
+def latest_bodies(corpus: DataFrame, hits: DataFrame, small: bool = False) -> DataFrame:
     """``(doc_id, body)`` for the hit ids; of several rows with one id, the last one.
 
     "Last" is in ``(file, line_no)`` order when the corpus has those columns.
+    ``small`` says whether the hits passed the broadcast size check.
     """
-    ids = broadcast_if_small(hits.select("doc_id").distinct())
+    ids = broadcast_when(hits.select("doc_id").distinct(), small)
     rows = corpus.join(ids, "doc_id", "left_semi")
     if "file" in corpus.columns:
         pick = F.max_by("body", F.struct("file", "line_no"))
@@ -116,13 +126,16 @@ def latest_bodies(corpus: DataFrame, hits: DataFrame) -> DataFrame:
     return rows.groupBy("doc_id").agg(pick.alias("body"))
 
 
-def fetch_bodies(corpus: DataFrame, hits: DataFrame) -> DataFrame:
+def fetch_bodies(corpus: DataFrame, hits: DataFrame, small: bool | None = None) -> DataFrame:
     """One row per hit and per corpus row with its id: ``(query_id, doc_id, body, ...)``.
 
-    Keeps ``file`` and ``line_no`` when the corpus has them, for corpus-order output.
+    Keeps ``file`` and ``line_no`` when the corpus has them, for corpus-order
+    output.  ``hits`` should be a saved (cheap to count) table unless
+    ``small`` is given.
     """
     keys = [c for c in ("file", "line_no") if c in corpus.columns]
-    side = broadcast_if_small(hits.select("query_id", "doc_id"))
+    small = is_small(hits) if small is None else small
+    side = broadcast_when(hits.select("query_id", "doc_id"), small)
     return corpus.select("doc_id", "body", *keys).join(side, "doc_id").select(
         "query_id", "doc_id", "body", *keys
     )
@@ -134,9 +147,10 @@ def search(corpus: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     A query of exactly one token ranks by that term's TF-IDF weight, any other
     by the cosine over the query's terms.
     """
-    scores = score_corpus(corpus, queries, single_token_rule=True)
+    small = is_small(query_tf(query_terms(queries)))
+    scores = score_corpus(corpus, queries, single_token_rule=True, small=small)
     best = top_k(scores, ["query_id"], "score", "doc_id", k)
-    bodies = latest_bodies(corpus, best)
+    bodies = latest_bodies(corpus, best, small and hits_are_small(queries, k))
     return best.join(bodies, "doc_id", "left").select("query_id", "rank", "doc_id", "score", "body")
 
 
@@ -163,10 +177,7 @@ def search_index(index: SavedIndex, queries: DataFrame) -> DataFrame:
     """
     qtf = query_tf(query_terms(queries))
     postings, idf_table = index_postings_for(index, qtf)
-    qweights = broadcast_if_small(query_weights(qtf, idf_table))
-    norms = broadcast_if_small(query_norm(qweights))
-    parts = cosine_parts(match_postings(qweights, postings))
-    return cosine_score(parts, norms)
+    return score_queries(qtf, idf_table, postings)
 
 
 def zero_hit_queries(queries: DataFrame, scores: DataFrame) -> DataFrame:
