@@ -17,7 +17,7 @@ from quarry.operators.graph import link_components as components_of
 from quarry.operators.votes import vote_totals as totals_of
 from quarry.plans import index as index_plan
 from quarry.plans import results, search as search_plan
-from quarry.runtime import new_work_dir
+from quarry.runtime import checkpointed, new_work_dir
 from quarry.sources import dump, validate
 from quarry.sources.lines import read_line_table, spread
 
@@ -72,7 +72,8 @@ def popular_query(spark: SparkSession, root: str) -> str:
 
 
 def _stats(spark: SparkSession, root: str) -> DataFrame:
-    return weights.term_stats(analysis.tokenize(corpus(spark, root)))
+    """Term statistics of the posts, materialised once for the jobs that read them twice."""
+    return checkpointed(weights.term_stats(analysis.tokenize(corpus(spark, root))))
 
 
 # ---------------------------------------------------------------------------
@@ -157,8 +158,8 @@ def vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_stats(spark: SparkSession, root: str) -> DataFrame:
-    tok = analysis.tokenize(corpus(spark, root))
-    return weights.index_stats(tok, weights.term_stats(tok))
+    tok = checkpointed(analysis.tokenize(corpus(spark, root)))
+    return weights.index_stats(tok, checkpointed(weights.term_stats(tok)))
 
 
 # ---------------------------------------------------------------------------

@@ -27,8 +27,9 @@ from quarry.operators.scoring import (
     is_small,
     score_queries,
 )
-from quarry.operators.weights import corpus_size, idf_expr
+from quarry.operators.weights import idf_expr
 from quarry.plans.index import SavedIndex
+from quarry.runtime import checkpointed
 from quarry.reference_sql import (
     BENCHMARK_QUERIES,
     DOCUMENTS_CORPUS,
@@ -59,16 +60,22 @@ def query_postings(
     ``qtf`` when not given); the restricted IDF has at most as many rows.
     """
     small = is_small(qtf) if small is None else small
-    qset = broadcast_when(qtf.select("term").distinct(), small)
-    per_row = row_terms(tokenize(corpus)).join(qset, "term", "left_semi")
-    share = F.col("n") / F.col("doc_len")
-    stats = per_row.groupBy("term", "doc_id").agg(
-        F.sum(share).alias("tf"), F.count(F.lit(1)).alias("rows")
+    spark = corpus.sparkSession
+    # The query terms plus the row marker (a null term), so one pass over the
+    # corpus yields both the query terms' statistics and the corpus size.
+    marker = spark.createDataFrame([(None,)], "term string")
+    qset = broadcast_when(qtf.select("term").distinct().unionByName(marker), small)
+    per_row = row_terms(tokenize(corpus), with_row_marker=True)
+    kept = per_row.join(qset, per_row["term"].eqNullSafe(qset["term"]), "left_semi")
+    share = F.when(F.col("n") > 0, F.col("n") / F.col("doc_len"))
+    stats = checkpointed(
+        kept.groupBy("term", "doc_id").agg(F.sum(share).alias("tf"), F.count(F.lit(1)).alias("rows"))
     )
-    n_docs = F.lit(corpus_size(corpus).first()["n_docs"])
+    n_docs = F.lit(stats.filter(F.col("term").isNull()).agg(F.sum("rows")).first()[0] or 0)
+    stats = stats.filter(F.col("term").isNotNull())
     df = stats.groupBy("term").agg(F.sum("rows").cast("bigint").alias("df"))
     idf_table = df.select("term", "df", idf_expr(n_docs, F.col("df")).alias("idf"))
-    side = F.broadcast(idf_table.select("term", "idf")) if small else idf_table.select("term", "idf")
+    side = broadcast_when(idf_table.select("term", "idf"), small)
     postings = stats.join(side, "term").select(
         "term", "doc_id", "tf", "idf", (F.col("tf") * F.col("idf")).alias("weight")
     )
@@ -77,7 +84,7 @@ def query_postings(
 
 def tfidf_for_query(corpus: DataFrame, queries: DataFrame) -> DataFrame:
     """``(query_id, term, doc_id, weight)`` for every distinct query term a post holds."""
-    qtf = query_tf(query_terms(queries))
+    qtf = query_shares(queries)
     small = is_small(qtf)
     postings, _ = query_postings(corpus, qtf, small)
     pairs = broadcast_when(qtf.select("query_id", "term"), small)
@@ -96,11 +103,16 @@ def candidate_posts(corpus: DataFrame, queries: DataFrame) -> DataFrame:
     return matched.groupBy("query_id", "doc_id").agg(F.count(F.lit(1)).cast("int").alias("n_matched"))
 
 
+def query_shares(queries: DataFrame) -> DataFrame:
+    """``query_tf`` of a query log, materialised once: every scoring branch reads it."""
+    return checkpointed(query_tf(query_terms(queries)))
+
+
 def score_corpus(
     corpus: DataFrame, queries: DataFrame, single_token_rule: bool, small: bool | None = None
 ) -> DataFrame:
     """``(query_id, doc_id, score)`` for every match, straight from the corpus."""
-    qtf = query_tf(query_terms(queries))
+    qtf = query_shares(queries)
     small = is_small(qtf) if small is None else small
     postings, idf_table = query_postings(corpus, qtf, small)
     return score_queries(qtf, idf_table.select("term", "idf"), postings, single_token_rule, small)
@@ -147,7 +159,7 @@ def search(corpus: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     A query of exactly one token ranks by that term's TF-IDF weight, any other
     by the cosine over the query's terms.
     """
-    small = is_small(query_tf(query_terms(queries)))
+    small = is_small(queries.select("query_id"))
     scores = score_corpus(corpus, queries, single_token_rule=True, small=small)
     best = top_k(scores, ["query_id"], "score", "doc_id", k)
     bodies = latest_bodies(corpus, best, small and hits_are_small(queries, k))
@@ -175,7 +187,7 @@ def search_index(index: SavedIndex, queries: DataFrame) -> DataFrame:
 
     There is no single-token rule here: a one-term query scores 1 on every match.
     """
-    qtf = query_tf(query_terms(queries))
+    qtf = query_shares(queries)
     postings, idf_table = index_postings_for(index, qtf)
     return score_queries(qtf, idf_table, postings)
 
