@@ -105,3 +105,15 @@ def test_results_do_not_depend_on_partitioning(spark, corpus):
     assert a == b
     tf_sums = weights.term_frequency(weights.term_stats(one)).groupBy("doc_id").agg(F.sum("tf").alias("s")).collect()
     assert all(r["s"] == pytest.approx(1.0) for r in tf_sums)
+
+
+def test_large_vocabulary_path_gives_the_same_index(spark, data_dir, scratch_dir):
+    """Force the hot/cold split (hot terms broadcast, the rest shuffled) and compare."""
+    from quarry import jobs
+
+    posts = jobs.corpus(spark, f"{data_dir}/sf0.01")
+    whole = index_plan.build_index(posts, f"{scratch_dir}/whole")
+    split = index_plan.build_index(posts, f"{scratch_dir}/split", hot_fraction=0.05, broadcast_rows=1000)
+    a = sorted(map(tuple, index_plan.index_table(whole).collect()))
+    b = sorted(map(tuple, index_plan.index_table(split).collect()))
+    assert a == b and len(a) > 0
