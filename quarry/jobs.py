@@ -389,3 +389,4 @@ def vote_totals(spark: SparkSession, root: str) -> DataFrame:
 def link_components(spark: SparkSession, root: str) -> DataFrame:
     return components_of(load_postlinks(spark, root))
 
+
