@@ -12,6 +12,7 @@ import tempfile
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,9 +42,18 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Writing a checkpoint runs its own job over the input; persisting the input
+    first lets that job read the rows the first pass produced instead of
+    computing them again.  The persisted copy is dropped once the checkpoint
+    files exist.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
 
 
 def hadoop_fs(spark: SparkSession, path: str):
