@@ -96,11 +96,6 @@ def signature(tokens: np.ndarray) -> bytes | None:
     return xxhash.xxh3_128_digest(tokens.tobytes()) if len(tokens) else None
 
 
-def _node(signed: bytes | None) -> int | None:
-    """A short name for a set; sets that share it by chance are merely compared once more."""
-    return None if signed is None else int.from_bytes(signed[:8], "little", signed=True)
-
-
 @lru_cache(maxsize=4)
 def _levels(percent: int) -> list[tuple[int, int]]:
     """For classes of set sizes: the largest size, and how many combinations to index.
@@ -117,14 +112,14 @@ def _levels(percent: int) -> list[tuple[int, int]]:
     return levels
 
 
-def combinations(tokens: np.ndarray, percent: int) -> np.ndarray:
+def combinations(tokens: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the token combinations under which a set is indexed.
 
-    Any two sets whose Jaccard similarity is at least ``percent`` share one.
+    The first are those of the set's own size class, the others those of the
+    class below, where it meets smaller sets.  Any two sets whose Jaccard
+    similarity is at least ``percent`` share one in the smaller set's class.
     """
-    if not len(tokens):
-        return np.empty(0, np.uint64)
-    levels, out = _levels(percent), []
+    levels, out = _levels(percent), ([], [])
     own = int(np.searchsorted([h for h, _ in levels], len(tokens)))
     for level in range(max(own - 1, 0), own + 1):
         high, parts = levels[level]
@@ -134,23 +129,22 @@ def combinations(tokens: np.ndarray, percent: int) -> np.ndarray:
             part = ((order >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
             place = part[starts] + np.uint64((level << 40) + (turn << 32))
-            out.append(mixed(np.add.reduceat(mixed(order + _ODD), starts) ^ mixed(place)))
+            out[own - level].append(mixed(np.add.reduceat(mixed(order + _ODD), starts) ^ mixed(place)))
             # Too many empty combinations could hide the shared one; sets
             # with that trouble are indexed again in another order.
             if parts - len(starts) <= spare:
                 break
             turn += 1
             order = np.sort(mixed(tokens + np.uint64(turn)))
-    return np.concatenate(out)
+    return np.concatenate(out[0]), np.concatenate(out[1] or [np.empty(0, np.uint64)])
 
 
 def _describe(batches, width: int):
-    names = ["doc_id", "n_shingles", "signature", "node"]
+    names = ["doc_id", "n_shingles", "signature"]
     for batch in batches:
         sets = shingles(batch.column(1).to_pylist(), width)
-        signed = [signature(s) for s in sets]
-        sizes, nodes = pa.array(map(len, sets), pa.int64()), pa.array(map(_node, signed), pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(signed, pa.binary()), nodes], names)
+        sizes, signed = pa.array(map(len, sets), pa.int64()), pa.array(map(signature, sets), pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), sizes, signed], names)
 
 
 def _forward(keys: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
@@ -162,24 +156,22 @@ def _forward(keys: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
     head = np.repeat(node[heads], np.diff(np.append(heads, len(key))))
     pairs = np.unique(np.stack([head, node])[:, head != node], axis=1)
     tie = mixed(pairs[0].view(np.uint64) * _ODD + pairs[1].view(np.uint64))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.concatenate([key[heads], tie, tie]).view(np.int64)),
-            pa.array(np.concatenate([node[heads], pairs[0], pairs[1]])),
-        ],
-        ["key", "node"],
-    )
+    key, node = np.concatenate([key[heads], tie, tie]), np.concatenate([node[heads], pairs[0], pairs[1]])
+    order = np.argsort(node, kind="stable")  # neighbouring rows then compress well
+    return pa.RecordBatch.from_arrays([pa.array(key[order].view(np.int64)), pa.array(node[order])], ["key", "node"])
 
 
 def _index(batches, width: int, percent: int):
     keys, nodes, held = [], [], 0
     for batch in batches:
-        for tokens in shingles(batch.column(0).to_pylist(), width):
+        nodes_of = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+        for (own, lower), tokens in zip(nodes_of, shingles(batch.column(2).to_pylist(), width)):
             if not len(tokens):
                 continue
-            keys.append(combinations(tokens, percent))
-            nodes.append(np.full(len(keys[-1]), _node(signature(tokens)), np.int64))
-            held += len(keys[-1])
+            for node, found in zip((own, lower), combinations(tokens, percent)):
+                keys.append(found)
+                nodes.append(np.full(len(found), node, np.int64))
+                held += len(found)
             if held > GATHERED:
                 yield _forward(keys, nodes)
                 keys, nodes, held = [], [], 0
@@ -252,22 +244,32 @@ def near_duplicates(rows: DataFrame, key: str, text: str, width: int = 5, percen
     documents = rows.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = checkpointed(
         documents.mapInArrow(
-            partial(_describe, width=width), "doc_id bigint, n_shingles bigint, signature binary, node bigint"
+            partial(_describe, width=width), "doc_id bigint, n_shingles bigint, signature binary"
         )
     )
     # Equal sets count once from here on, under the smallest key that has them.
     distinct = described.filter("signature is not null").groupBy("signature").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("node").alias("node")
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")
     )
 
-    indexed = documents.select("text").mapInArrow(partial(_index, width=width, percent=percent), "key bigint, node bigint")
+    # A document is one node in its own size class and another in the class
+    # below, so that groups don't grow from class to class.
+    own, lower = F.shiftleft("doc_id", 1), F.shiftleft("doc_id", 1).bitwiseOR(1)
+    known = documents.filter("doc_id is not null").select(own.alias("own"), lower.alias("lower"), "text")
+    indexed = known.mapInArrow(partial(_index, width=width, percent=percent), "key bigint, node bigint")
     chained = indexed.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_chain, "a bigint, b bigint")
-    groups = components(chained)
-
-    members = distinct.join(groups, "node").select("doc_id", "n_shingles", F.col("root").alias("group"))
+    members = (
+        distinct.select("doc_id", "n_shingles", F.explode(F.array(own, lower)).alias("node"))
+        .join(components(chained), "node")
+        .select("doc_id", "n_shingles", F.col("node").bitwiseAND(1).alias("lower"), F.col("root").alias("group"))
+    )
     weights = members.groupBy("group").agg(
-        F.ceil(F.sum(F.col("n_shingles") + PER_DOCUMENT) / BLOCK_WEIGHT).cast("int").alias("blocks")
+        F.ceil(F.sum(F.col("n_shingles") + PER_DOCUMENT) / BLOCK_WEIGHT).cast("int").alias("blocks"),
+        F.count(F.lit(1)).alias("members"),
+        F.min("lower").alias("lower"),
     )
+    # Without a set of the class itself, its members also meet in their own.
+    weights = weights.filter("members > 1 and lower = 0").select("group", "blocks")
     block, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.col("other")
     meetings = (
         members.join(weights, "group")
