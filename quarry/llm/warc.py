@@ -107,6 +107,8 @@ def _parse(data: bytes, at: int) -> tuple[int, dict] | str:
     head = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     if not head.get("content-length", "").isdigit():
         return "no content length"
+    if not head.get("warc-type") or not head.get("warc-record-id"):
+        return "no type or record id"
     end = body + 4 + int(head["content-length"])
     if data[end : end + 4] != b"\r\n\r\n":
         return "block and length differ"
