@@ -107,7 +107,11 @@ def _decode_piece(piece: Column) -> Column:
     hex_digits = F.when(
         ent.startswith("#x") | ent.startswith("#X"), F.substring(ent, 3, 8)
     ).otherwise(F.conv(F.substring(ent, 2, 8), 10, 16))
-    char = F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "utf-32")
+    point = F.conv(hex_digits, 16, 10).cast("bigint")
+    is_character = (F.length(ent) <= 10) & (point.between(1, 0xD7FF) | point.between(0xE000, 0x10FFFF))
+    # A reference to no character stays as it was written.
+    safe = F.when(is_character, F.lpad(hex_digits, 8, "0"))
+    char = F.coalesce(F.decode(F.unhex(safe), "utf-32"), F.concat(F.lit("&"), ent, F.lit(";")))
     for name, value in NAMED_ENTITIES.items():
         char = F.when(ent == name, F.lit(value)).otherwise(char)
     rest = F.substring(piece, F.length(ent) + 2, F.lit(2147483647))

@@ -2,37 +2,20 @@
 
 * ``approx_vocabulary_size`` uses HyperLogLog++ with a relative standard
   deviation of 0.7%, so the estimate is within 2% with probability > 0.99.
-* ``approx_doc_frequency`` and ``approx_top_terms`` count document
-  frequencies on a Bernoulli sample of the posts.  The sampling rate is the
-  smallest for which Hoeffding's inequality, with a union bound over up to
-  10^9 terms, keeps every estimate within ``0.0005 N`` with probability
-  0.99.  It is 1 (exact counts) until ``N`` reaches tens of millions; beyond
-  that the sample, and so the memory the counts need, stops growing with N.
+* ``approx_doc_frequency`` and ``approx_top_terms`` count every post.  Counts
+  are summed per term before they are shuffled, so a term found everywhere
+  costs one row a task; Spark spills what doesn't fit in memory.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k_global
 
 VOCABULARY_RSD = 0.007
-DF_ERROR = 0.0005  # allowed |df_est - df| as a fraction of N
-REPORT_FRACTION = 0.00075  # report terms estimated at or above this fraction of N
-FAILURE = 0.01
-TERMS_BOUND = 1e9
-SEED = 17
-
-
-def sampling_rate(n_docs: int, error: float = DF_ERROR) -> float:
-    """Bernoulli rate p with V * 2 exp(-2 (error N p)^2 / N) <= FAILURE."""
-    if n_docs <= 0:
-        return 1.0
-    need = math.log(2 * TERMS_BOUND / FAILURE) / (2 * error * error * n_docs)
-    return min(1.0, math.sqrt(need))
+REPORT_FRACTION = 0.00075  # report terms found in at least this fraction of N
 
 
 def approx_vocabulary_size(tokenized: DataFrame) -> DataFrame:
@@ -41,26 +24,18 @@ def approx_vocabulary_size(tokenized: DataFrame) -> DataFrame:
     return terms.agg(F.approx_count_distinct("term", VOCABULARY_RSD).cast("bigint").alias("n_terms_est"))
 
 
-def sampled_doc_frequency(tokenized: DataFrame) -> tuple[DataFrame, int]:
-    """``(term, df_est)`` from the sample, and the corpus size ``N``."""
-    n_docs = tokenized.count()
-    p = sampling_rate(n_docs)
-    rows = tokenized if p >= 1.0 else tokenized.filter(F.rand(SEED) < F.lit(p))
-    terms = rows.select(F.explode_outer(F.array_distinct("tokens")).alias("term"))
-    terms = terms.filter(F.col("term").isNotNull())
-    counted = terms.groupBy("term").agg(F.count(F.lit(1)).alias("c"))
-    est = F.round(F.col("c") / F.lit(p)).cast("bigint")
-    return counted.select("term", est.alias("df_est")), n_docs
+def counted_doc_frequency(tokenized: DataFrame) -> DataFrame:
+    """``(term, df_est)``: the posts that hold each term."""
+    terms = tokenized.select(F.explode(F.array_distinct("tokens")).alias("term"))
+    return terms.groupBy("term").agg(F.count(F.lit(1)).alias("df_est"))
 
 
 def approx_doc_frequency(tokenized: DataFrame) -> DataFrame:
-    """``(term, df_est)`` for every term estimated in at least 0.075% of the posts."""
-    est, n_docs = sampled_doc_frequency(tokenized)
-    return est.filter(F.col("df_est") >= F.lit(REPORT_FRACTION * n_docs))
+    """``(term, df_est)`` for every term found in at least 0.075% of the posts."""
+    return counted_doc_frequency(tokenized).filter(F.col("df_est") >= F.lit(REPORT_FRACTION * tokenized.count()))
 
 
 def approx_top_terms(tokenized: DataFrame, k: int = 100) -> DataFrame:
-    """``(rank, term, df_est)``: the ``k`` terms estimated to be in the most posts."""
-    est, _ = sampled_doc_frequency(tokenized)
-    best = top_k_global(est, "df_est", "term", k)
+    """``(rank, term, df_est)``: the ``k`` terms found in the most posts."""
+    best = top_k_global(counted_doc_frequency(tokenized), "df_est", "term", k)
     return best.select("rank", "term", "df_est")

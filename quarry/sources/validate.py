@@ -25,14 +25,16 @@ from quarry.reference_sql import POST_ROWS_CTE, WS
 def validate_envelope(lines: DataFrame) -> DataFrame:
     """Per file: declaration first, a root open tag next, the matching close tag last."""
     trimmed = trim_ws(line_text(F.col("value")))
-    present = lines.select("file", "line_no", trimmed.alias("t")).filter(F.col("t") != "")
+    # Blank lines count for nothing, but a file that has no others still gets its row.
+    text = F.when(trimmed != "", trimmed)
+    present = lines.select("file", F.when(text.isNotNull(), F.col("line_no")).alias("line_no"), text.alias("t"))
     decl = is_declaration(F.col("t"))
     per_file = present.groupBy("file").agg(
         F.min_by("t", "line_no").alias("first"),
         F.min_by(F.when(~decl, F.col("t")), F.when(~decl, F.col("line_no"))).alias("first_body"),
         F.max_by("t", "line_no").alias("last"),
     )
-    has_decl = is_declaration(F.col("first"))
+    has_decl = F.coalesce(is_declaration(F.col("first")), F.lit(False))
     root_open = root_tag_name(F.when(has_decl, F.col("first_body")).otherwise(F.col("first")))
     root_close = root_tag_name(F.col("last"), closing=True)
     out = per_file.select(

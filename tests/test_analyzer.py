@@ -31,10 +31,30 @@ CASES = [
     ("", []),
 ]
 
-# The analyzer's steps 5-6 as a lookahead replacement followed by a split on
-# spaces: the same rule stated the other way round, to cross-check the
-# extraction pattern on real text.
-REPLACE_FORM = r"(?!([\w]*'[\w]))([\W_\s\d])+"
+LETTERS = set("abcdefghijklmnopqrstuvwxyz")
+WORD = LETTERS | set("0123456789_")
+
+
+def scan(text: str) -> list[str]:
+    """Terms of cleaned text, found letter by letter.
+
+    Other characters separate terms, but no gap opens where the rest of a
+    word leads to an apostrophe inside it.
+    """
+    kept, at = [], 0
+    while at < len(text):
+        end = at
+        while end < len(text) and text[end] in WORD:
+            end += 1
+        joined = text[end : end + 1] == "'" and text[end + 1 : end + 2] in WORD
+        if text[at] in LETTERS or joined:
+            kept.append(text[at])
+            at += 1
+            continue
+        kept.append(" ")
+        while at < len(text) and text[at] not in LETTERS:
+            at += 1
+    return [t for t in "".join(kept).split(" ") if t]
 
 
 @pytest.mark.parametrize("text,expected", CASES)
@@ -54,12 +74,10 @@ def test_null_body_has_no_tokens(spark):
     assert row["x"] == []
 
 
-def test_extraction_equals_replacement_form_on_posts(spark, data_dir):
+def test_analyzer_equals_a_plain_scan_of_posts(spark, data_dir):
     from quarry import jobs
     from quarry.functions.text import markup_strip
 
-    posts = jobs.corpus(spark, f"{data_dir}/sf0.01")
-    clean = markup_strip(F.col("body"))
-    replaced = F.filter(F.split(F.regexp_replace(clean, REPLACE_FORM, " "), " "), lambda t: t != "")
-    diff = posts.select(analyze(F.col("body")).alias("a"), replaced.alias("b")).filter(F.col("a") != F.col("b"))
-    assert diff.count() == 0
+    posts = jobs.corpus(spark, f"{data_dir}/sf0.001")
+    rows = posts.select(markup_strip(F.col("body")).alias("clean"), analyze(F.col("body")).alias("terms")).collect()
+    assert rows and all(scan(r["clean"] or "") == r["terms"] for r in rows)

@@ -86,3 +86,29 @@ def test_text_files_round_trip(spark, lines, scratch_dir):
     # line rules do anyway.
     expected = [(f, n, v.removeprefix("\ufeff")) for f, n, v in map(tuple, lines.collect())]
     assert sorted(map(tuple, back.collect())) == sorted(expected)
+
+
+def test_references_to_no_character_stay_as_text(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.functions.xml import unescape_xml
+
+    # Made up: references beyond the last code point, to half a surrogate pair, and to nothing.
+    texts = {"a&#xFFFFFF;b": None, "&#9999999;": None, "&#xD83D;": None, "&#0;": None, "&#x1000000041;": None, "&#x1F600;&#65;&lt;": "\U0001f600A<"}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", unescape_xml(F.col("t")).alias("u")).collect()
+    assert {r["t"]: r["u"] for r in rows} == {t: u or t for t, u in texts.items()}
+
+
+def test_file_of_blank_lines_is_reported(spark):
+    blank = spark.createDataFrame([("Posts-2.xml", 1, ""), ("Posts-2.xml", 2, "\r")], "file string, line_no bigint, value string")
+    assert [(r["file"], r["ok"]) for r in validate.validate_envelope(blank).collect()] == [("Posts-2.xml", False)]
+
+
+def test_results_without_hits_read_back_empty(spark, tmp_path):
+    from quarry.plans import results
+
+    none = spark.createDataFrame([], "query_id bigint, rank int, doc_id bigint, score double, body string")
+    results.write_result_ids(none, str(tmp_path / "ids"))
+    results.write_result_bodies(none, str(tmp_path / "bodies"))
+    assert results.read_result_ids(spark, str(tmp_path / "ids")).collect() == []
+    assert results.read_result_bodies(spark, str(tmp_path / "bodies")).collect() == []
