@@ -76,6 +76,11 @@ def _stats(spark: SparkSession, root: str) -> DataFrame:
     return checkpointed(weights.term_stats(analysis.tokenize(corpus(spark, root))))
 
 
+def _totals(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per term over all posts, and the number of posts."""
+    return weights.term_totals(analysis.tokenize(corpus(spark, root)))
+
+
 # ---------------------------------------------------------------------------
 # Analysis
 
@@ -118,7 +123,7 @@ def corpus_size(spark: SparkSession, root: str) -> DataFrame:
 
 
 def doc_frequency(spark: SparkSession, root: str) -> DataFrame:
-    return weights.doc_frequency(_stats(spark, root))
+    return weights.doc_frequency(_totals(spark, root))
 
 
 def term_frequency(spark: SparkSession, root: str) -> DataFrame:
@@ -130,19 +135,17 @@ def term_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def idf(spark: SparkSession, root: str) -> DataFrame:
-    stats = _stats(spark, root)
+    stats = checkpointed(_totals(spark, root))
     return weights.idf(weights.doc_frequency(stats), weights.n_docs_of(stats))
 
 
 def idf_plain(spark: SparkSession, root: str) -> DataFrame:
-    stats = _stats(spark, root)
+    stats = checkpointed(_totals(spark, root))
     return weights.idf(weights.doc_frequency(stats), weights.n_docs_of(stats), shifted=False)
 
 
 def _tfidf(spark: SparkSession, root: str) -> DataFrame:
-    stats = _stats(spark, root)
-    idf_table = weights.idf(weights.doc_frequency(stats), weights.n_docs_of(stats))
-    return weights.tfidf(weights.term_frequency(stats), idf_table)
+    return weights.tfidf(_stats(spark, root))
 
 
 def tfidf(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +153,7 @@ def tfidf(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vocabulary(spark: SparkSession, root: str) -> DataFrame:
-    stats = _stats(spark, root)
+    stats = checkpointed(_totals(spark, root))
     counts = weights.vocabulary_counts(stats)
     return counts.select(
         "term", "df", "cf", weights.idf_expr(weights.n_docs_of(stats), F.col("df")).alias("idf")
@@ -158,8 +161,7 @@ def vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_stats(spark: SparkSession, root: str) -> DataFrame:
-    tok = checkpointed(analysis.tokenize(corpus(spark, root)))
-    return weights.index_stats(tok, checkpointed(weights.term_stats(tok)))
+    return weights.index_stats(analysis.tokenize(corpus(spark, root)))
 
 
 # ---------------------------------------------------------------------------
@@ -268,21 +270,18 @@ def topk_cosine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zero_hit_queries(spark: SparkSession, root: str) -> DataFrame:
-    queries = query_log(spark, root)
-    scores = search_plan.search_index(_built(spark, root), queries)
-    return search_plan.zero_hit_queries(queries, scores)
+    return search_plan.zero_hit_queries(corpus(spark, root), query_log(spark, root))
 
 
 def query_weights(spark: SparkSession, root: str) -> DataFrame:
-    qtf = analysis.query_tf(analysis.query_terms(query_log(spark, root)))
-    stats = _stats(spark, root)
-    idf_table = weights.idf(weights.doc_frequency(stats), weights.n_docs_of(stats))
+    qtf = search_plan.query_shares(query_log(spark, root))
+    idf_table = search_plan.query_idf(corpus(spark, root), qtf).select("term", "idf")
     return scoring.query_weights(qtf, idf_table).select("query_id", "term", "q_weight")
 
 
 def query_norm(spark: SparkSession, root: str) -> DataFrame:
-    qtf = analysis.query_tf(analysis.query_terms(query_log(spark, root)))
-    _, idf_table = search_plan.query_postings(corpus(spark, root), qtf)
+    qtf = search_plan.query_shares(query_log(spark, root))
+    idf_table = search_plan.query_idf(corpus(spark, root), qtf)
     qweights = scoring.query_weights(qtf, idf_table.select("term", "idf"))
     return scoring.query_norm(qweights).select("query_id", "q_norm")
 
@@ -297,7 +296,8 @@ def cosine_parts(spark: SparkSession, root: str) -> DataFrame:
 
 def topk_term(spark: SparkSession, root: str, term: str | None = None) -> DataFrame:
     t = term if term is not None else (popular_query(spark, root).split(" ") or [""])[0]
-    postings = _tfidf(spark, root).filter(F.col("term") == F.lower(F.lit(t)))
+    wanted = spark.range(1).select(F.lower(F.lit(t)).alias("term"))
+    postings, _ = search_plan.query_postings(corpus(spark, root), wanted, small=True)
     return ranking.top_k_global(postings, "weight", "doc_id").select("rank", "doc_id", "weight")
 
 

@@ -1,4 +1,4 @@
-"""Clusters of duplicate posts: connected components of the duplicate-link graph."""
+"""Connected components of large graphs, and the clusters of duplicate posts they give."""
 
 from __future__ import annotations
 
@@ -10,48 +10,46 @@ from quarry.runtime import checkpointed
 DUPLICATE = 3
 
 
-def duplicate_edges(links: DataFrame) -> DataFrame:
-    """``(src, dst)`` in both directions for every duplicate link between two posts."""
-    dup = links.filter(
-        (F.col("link_type_id") == DUPLICATE)
-        & F.col("post_id").isNotNull()
-        & F.col("related_post_id").isNotNull()
-        & (F.col("post_id") != F.col("related_post_id"))
+def _down(edges: DataFrame) -> DataFrame:
+    """Edges as ``(high, low)`` without loops and repeats."""
+    return edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).filter("high != low").distinct()
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether every edge leads to a root: its high end has no other edge."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("is_high")).unionByName(
+        edges.select(F.col("low").alias("node"), F.lit(0).alias("is_high"))
     )
-    one = dup.select(F.col("post_id").alias("src"), F.col("related_post_id").alias("dst"))
-    other = dup.select(F.col("related_post_id").alias("src"), F.col("post_id").alias("dst"))
-    return one.unionByName(other).distinct()
+    busy = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count(F.lit(1)).alias("edges"))
+    return busy.filter("is_high = 1 and edges > 1").isEmpty()
 
 
-def link_components(links: DataFrame) -> DataFrame:
-    """``(post_id, component_id, size)``: component id is the smallest post id reachable.
+def components(edges: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of the graph ``edges(a, b)`` that has an edge.
 
-    Minimum-label propagation: each round every post takes the smallest label
-    among itself and its neighbours, until no label changes.  Each round's
-    labels are checkpointed, so lineage stays one round deep.
+    ``root`` is the smallest node reachable.  Each round first links every
+    node's larger neighbours to its smallest one, then its smaller neighbours
+    too; chains shorten by a constant factor a round.  Loops and edges with a
+    null end are ignored.
     """
-    edges = checkpointed(duplicate_edges(links))
-    labels = checkpointed(edges.select(F.col("src").alias("post_id")).distinct().withColumn("label", F.col("post_id")))
-    while True:
-        offered = (
-            edges.join(labels.withColumnRenamed("post_id", "src"), "src")
-            .groupBy(F.col("dst").alias("post_id"))
-            .agg(F.min("label").alias("offer"))
-        )
-        updated = labels.join(offered, "post_id", "left").select(
-            "post_id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        updated = checkpointed(updated)
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "old"), "post_id")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+    now = checkpointed(_down(edges.filter("a is not null and b is not null")))
+    while not _settled(now):
+        both = now.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
+            now.select(F.col("low").alias("node"), F.col("high").alias("other"))
         )
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        "post_id", F.col("label").alias("component_id"), "size"
-    )
+        least = both.groupBy("node").agg(F.min("other").alias("least"))
+        least = least.select("node", F.least("node", "least").alias("least"))
+        large = _down(both.filter("other > node").join(least, "node").select(F.col("other").alias("a"), F.col("least").alias("b")))
+        lowest = large.groupBy("high").agg(F.min("low").alias("least"))
+        small = large.join(lowest, "high").select(F.col("low").alias("a"), F.col("least").alias("b"))
+        now = checkpointed(_down(small.unionByName(lowest.select(F.col("high").alias("a"), F.col("least").alias("b")))))
+    reached = now.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    return reached.unionByName(reached.select(F.col("root").alias("node"), "root").distinct())
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """``(post_id, component_id, size)``: component id is the smallest post id reachable over duplicate links."""
+    duplicates = links.filter(F.col("link_type_id") == DUPLICATE)
+    found = components(duplicates.select(F.col("post_id").alias("a"), F.col("related_post_id").alias("b")))
+    sizes = found.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "root").select(F.col("node").alias("post_id"), F.col("root").alias("component_id"), "size")

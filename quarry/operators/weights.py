@@ -19,6 +19,10 @@ from quarry.operators.analysis import row_terms
 from quarry.reference_sql import DOCUMENTS_CORPUS, INDEX_CTE, index_cte
 
 
+#: Posts in one block when postings are joined with their term's IDF.
+BLOCK_POSTS = 1_000_000
+
+
 def term_stats(tokenized: DataFrame) -> DataFrame:
     """``(term, doc_id, tf, n, rows)`` per term and post, plus one marker row per post.
 
@@ -35,6 +39,19 @@ def term_stats(tokenized: DataFrame) -> DataFrame:
     )
 
 
+def term_totals(tokenized: DataFrame) -> DataFrame:
+    """``(term, n, rows)``: what ``term_stats`` holds, summed over the posts.
+
+    Each task sends one row per term, so nothing the size of the postings is
+    shuffled.  The row with a null ``term`` counts all posts.
+    """
+    return (
+        row_terms(tokenized, with_row_marker=True)
+        .groupBy("term")
+        .agg(F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("rows"))
+    )
+
+
 def postings_of(stats: DataFrame) -> DataFrame:
     """The term rows of ``term_stats`` (marker rows removed)."""
     return stats.filter(F.col("term").isNotNull())
@@ -93,33 +110,53 @@ def term_counts(stats: DataFrame) -> DataFrame:
     return postings_of(stats).select("term", "doc_id", "n")
 
 
-def tfidf(tf: DataFrame, idf_table: DataFrame) -> DataFrame:
-    """``(term, doc_id, tf, idf, weight)``: the postings of the inverted index.
+def with_idf(postings: DataFrame, idf_table: DataFrame, n_docs: Column, block_posts: int = BLOCK_POSTS) -> DataFrame:
+    """``postings`` with the columns of ``idf_table``, joined without a hot term.
 
-    A plain equi-join on term with no hint: the vocabulary grows with the
-    corpus, so the planner (and adaptive execution, which splits a skewed
-    term's partition) decides how to run it.
+    The posts are dealt into blocks of about ``block_posts``, and postings meet
+    their term's IDF by ``(term, block)``.  A term found in every post is thus
+    shared out over all blocks; a rare one appears in few of them.
     """
-    joined = tf.join(idf_table, "term")
+    block = F.pmod(F.xxhash64("doc_id"), F.floor(n_docs / F.lit(block_posts)) + 1)
+    placed = postings.withColumn("block", block)
+    known = placed.select("term", "block").distinct().join(idf_table, "term")
+    return placed.join(known, ["term", "block"]).drop("block")
+
+
+def tfidf(stats: DataFrame, block_posts: int = BLOCK_POSTS) -> DataFrame:
+    """``(term, doc_id, tf, idf, weight)``: the postings of the inverted index, from ``term_stats``."""
+    n_docs = n_docs_of(stats)
+    joined = with_idf(term_frequency(stats), idf(doc_frequency(stats), n_docs), n_docs, block_posts)
     return joined.select("term", "doc_id", "tf", "idf", (F.col("tf") * F.col("idf")).alias("weight"))
 
 
-def index_stats(tokenized: DataFrame, stats: DataFrame) -> DataFrame:
-    """One row: posts, tokens, distinct terms, postings and posts without tokens."""
-    terms = postings_of(stats).agg(
-        F.count_distinct("term").alias("n_terms"), F.count(F.lit(1)).alias("n_postings")
+def index_stats(tokenized: DataFrame) -> DataFrame:
+    """One row: posts, tokens, distinct terms, postings and posts without tokens.
+
+    Counted per posting, then per term, then in all, in one pass over the corpus.
+    """
+    is_marker = F.col("term").isNull()
+    postings = row_terms(tokenized, with_row_marker=True).groupBy("term", "doc_id").agg(
+        F.sum("n").alias("n"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(is_marker & (F.col("doc_len") == 0)).alias("empty"),
     )
-    corpus = tokenized.agg(
-        F.count(F.lit(1)).alias("n_docs"),
-        F.coalesce(F.sum("doc_len"), F.lit(0)).cast("bigint").alias("n_tokens"),
-        F.count(F.when(F.col("doc_len") == 0, F.lit(1))).alias("n_empty"),
+    terms = postings.groupBy("term").agg(
+        F.sum("n").alias("n"),
+        F.sum("rows").alias("rows"),
+        F.sum("empty").alias("empty"),
+        F.count(F.lit(1)).alias("postings"),
     )
-    return corpus.select(
-        "n_docs",
-        "n_tokens",
-        terms.select("n_terms").scalar().alias("n_terms"),
-        terms.select("n_postings").scalar().alias("n_postings"),
-        "n_empty",
+
+    def total(value: Column, name: str) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(name)
+
+    return terms.agg(
+        total(F.when(is_marker, F.col("rows")), "n_docs"),
+        total(F.col("n"), "n_tokens"),
+        F.count("term").alias("n_terms"),
+        total(F.when(~is_marker, F.col("postings")), "n_postings"),
+        total(F.col("empty"), "n_empty"),
     )
 
 

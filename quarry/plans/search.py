@@ -6,9 +6,9 @@ corpus is analysed once, its per-post term counts are semi-joined with the
 shuffled.  ``N`` and post lengths are taken over the whole corpus first, so
 the weights equal those of a full build.
 
-A saved index is read only where the queries' terms live: the lookup joins on
-``(bucket, term)``, so a small query set prunes to its buckets with literal
-filters and a large one through dynamic partition pruning.
+A saved index is read only where the queries' terms live: any query log is
+turned into the list of its buckets, which prunes the scan, and then joined on
+``(bucket, term)``.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from quarry.operators.scoring import (
     is_small,
     score_queries,
 )
-from quarry.operators.weights import idf_expr
+from quarry.operators.weights import idf_expr, with_idf
 from quarry.plans.index import SavedIndex
 from quarry.runtime import checkpointed
 from quarry.reference_sql import (
@@ -38,9 +38,6 @@ from quarry.reference_sql import (
     tokens_sql,
 )
 
-# Up to this many distinct query terms are also pushed to the index scan as literals.
-LITERAL_TERMS = 1000
-
 QUERY_SCHEMA = T.StructType(
     [T.StructField("query_id", T.LongType()), T.StructField("text", T.StringType())]
 )
@@ -49,6 +46,26 @@ def one_query(spark: SparkSession, text: str | None, query_id: int = 0) -> DataF
     return spark.createDataFrame([(query_id, text)], QUERY_SCHEMA)
 
 
+def _rows_with_query_terms(corpus: DataFrame, qtf: DataFrame, small: bool) -> DataFrame:
+    """``row_terms`` of the query terms only, plus the marker (a null term) of every post.
+
+    One pass over the corpus thus yields both the terms' statistics and the
+    corpus size.
+    """
+    marker = corpus.sparkSession.createDataFrame([(None,)], "term string")
+    qset = broadcast_when(qtf.select("term").distinct().unionByName(marker), small)
+    per_row = row_terms(tokenize(corpus), with_row_marker=True)
+    return per_row.join(qset, per_row["term"].eqNullSafe(qset["term"]), "left_semi")
+
+
+def query_idf(corpus: DataFrame, qtf: DataFrame) -> DataFrame:
+    """``(term, df, idf)`` of the query terms that occur in the corpus; only counts are shuffled."""
+    kept = _rows_with_query_terms(corpus, qtf, is_small(qtf))
+    counts = checkpointed(kept.groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+    n_docs = counts.filter(F.col("term").isNull()).select("df").scalar()
+    return counts.filter(F.col("term").isNotNull()).select("term", "df", idf_expr(n_docs, F.col("df")).alias("idf"))
+
+
 def query_postings(
     corpus: DataFrame, qtf: DataFrame, small: bool | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -60,13 +77,7 @@ def query_postings(
     ``qtf`` when not given); the restricted IDF has at most as many rows.
     """
     small = is_small(qtf) if small is None else small
-    spark = corpus.sparkSession
-    # The query terms plus the row marker (a null term), so one pass over the
-    # corpus yields both the query terms' statistics and the corpus size.
-    marker = spark.createDataFrame([(None,)], "term string")
-    qset = broadcast_when(qtf.select("term").distinct().unionByName(marker), small)
-    per_row = row_terms(tokenize(corpus), with_row_marker=True)
-    kept = per_row.join(qset, per_row["term"].eqNullSafe(qset["term"]), "left_semi")
+    kept = _rows_with_query_terms(corpus, qtf, small)
     share = F.when(F.col("n") > 0, F.col("n") / F.col("doc_len"))
     stats = checkpointed(
         kept.groupBy("term", "doc_id").agg(F.sum(share).alias("tf"), F.count(F.lit(1)).alias("rows"))
@@ -75,8 +86,9 @@ def query_postings(
     stats = stats.filter(F.col("term").isNotNull())
     df = stats.groupBy("term").agg(F.sum("rows").cast("bigint").alias("df"))
     idf_table = df.select("term", "df", idf_expr(n_docs, F.col("df")).alias("idf"))
-    side = broadcast_when(idf_table.select("term", "idf"), small)
-    postings = stats.join(side, "term").select(
+    side = idf_table.select("term", "idf")
+    joined = stats.join(F.broadcast(side), "term") if small else with_idf(stats, side, n_docs)
+    postings = joined.select(
         "term", "doc_id", "tf", "idf", (F.col("tf") * F.col("idf")).alias("weight")
     )
     return postings, idf_table
@@ -109,11 +121,11 @@ def query_shares(queries: DataFrame) -> DataFrame:
 
 
 def score_corpus(
-    corpus: DataFrame, queries: DataFrame, single_token_rule: bool, small: bool | None = None
+    corpus: DataFrame, queries: DataFrame, single_token_rule: bool
 ) -> DataFrame:
     """``(query_id, doc_id, score)`` for every match, straight from the corpus."""
     qtf = query_shares(queries)
-    small = is_small(qtf) if small is None else small
+    small = is_small(qtf)
     postings, idf_table = query_postings(corpus, qtf, small)
     return score_queries(qtf, idf_table.select("term", "idf"), postings, single_token_rule, small)
 
@@ -159,26 +171,23 @@ def search(corpus: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     A query of exactly one token ranks by that term's TF-IDF weight, any other
     by the cosine over the query's terms.
     """
-    small = is_small(queries.select("query_id"))
-    scores = score_corpus(corpus, queries, single_token_rule=True, small=small)
+    scores = score_corpus(corpus, queries, single_token_rule=True)
     best = top_k(scores, ["query_id"], "score", "doc_id", k)
-    bodies = latest_bodies(corpus, best, small and hits_are_small(queries, k))
+    bodies = latest_bodies(corpus, best, hits_are_small(queries, k))
     return best.join(bodies, "doc_id", "left").select("query_id", "rank", "doc_id", "score", "body")
 
 
 def index_postings_for(index: SavedIndex, qtf: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Saved postings and IDF restricted to the query terms, with bucket pruning."""
+    """Saved postings and IDF restricted to the query terms, read from their buckets only.
+
+    The list of buckets is at most as long as the index has buckets, whatever
+    the size of the query log.
+    """
     qset = qtf.select("term").distinct().withColumn("bucket", index.bucket_of(F.col("term")))
-    postings = index.postings
-    idf_table = index.idf
-    if qset.limit(LITERAL_TERMS + 1).count() <= LITERAL_TERMS:
-        terms = [r["term"] for r in qset.select("term").collect()]
-        buckets = sorted({r["bucket"] for r in qset.collect()})
-        postings = postings.filter(F.col("bucket").isin(buckets) & F.col("term").isin(terms))
-        idf_table = idf_table.filter(F.col("bucket").isin(buckets) & F.col("term").isin(terms))
-    side = broadcast_if_small(qset)
-    postings = postings.join(side, ["bucket", "term"], "left_semi")
-    idf_table = idf_table.join(side, ["bucket", "term"], "left_semi")
+    buckets = sorted(r["bucket"] for r in qset.select("bucket").distinct().collect())
+    here, side = F.col("bucket").isin(buckets), broadcast_if_small(qset)
+    postings = index.postings.filter(here).join(side, ["bucket", "term"], "left_semi")
+    idf_table = index.idf.filter(here).join(side, ["bucket", "term"], "left_semi")
     return postings.select("term", "doc_id", "weight"), idf_table.select("term", "idf")
 
 
@@ -192,9 +201,13 @@ def search_index(index: SavedIndex, queries: DataFrame) -> DataFrame:
     return score_queries(qtf, idf_table, postings)
 
 
-def zero_hit_queries(queries: DataFrame, scores: DataFrame) -> DataFrame:
-    """Queries with no match, with ``no_tokens`` or ``unknown_terms`` as the reason."""
-    hit = scores.select("query_id").distinct()
+def zero_hit_queries(corpus: DataFrame, queries: DataFrame) -> DataFrame:
+    """Queries with no match, with ``no_tokens`` or ``unknown_terms`` as the reason.
+
+    A query has a match when any of its terms occurs in the corpus, so nothing is scored.
+    """
+    qtf = query_shares(queries)
+    hit = qtf.join(query_idf(corpus, qtf), "term", "left_semi").select("query_id").distinct()
     missed = queries.join(hit, "query_id", "left_anti")
     n_tokens = F.size(analyze(F.col("text")))
     reason = F.when(F.col("text").isNull() | (n_tokens == 0), F.lit("no_tokens")).otherwise(

@@ -27,17 +27,21 @@ LINE_SCHEMA = T.StructType(
 )
 
 
+#: Scans with fewer partitions than this (a few GB at most) may be spread over more cores.
+SPREAD_PARTITIONS = 32
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Spread a small scan that yields fewer partitions than there are cores.
 
     A small table stored as one row group is read by a single task; the work
     after the scan (regular expressions over every line) then runs on one
-    core.  Large inputs already yield many partitions and pass unchanged, so
-    this never adds a shuffle where the scan is already parallel.
+    core.  Scans of ``SPREAD_PARTITIONS`` partitions or more pass unchanged on
+    any cluster, so what this shuffles never grows with the data.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    wanted = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
     return df
 
 

@@ -28,13 +28,16 @@ def test_no_python_in_plans(spark, root, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_index_lookup_prunes_buckets_and_terms(spark, root, scratch_dir):
-    built = index_plan.build_index(jobs.corpus(spark, root), f"{scratch_dir}/index")
-    queries = search_plan.one_query(spark, "table value")
-    plan = plan_of(search_plan.search_index(built, queries))
-    assert re.search(r"PartitionFilters: \[bucket#\d+ IN \(", plan)
-    assert "dynamicpruningexpression" in plan
-    assert "PushedFilters: [In(term" in plan
+def test_index_lookup_prunes_for_few_and_for_many_terms(spark, root, scratch_dir):
+    built = index_plan.build_index(jobs.corpus(spark, root), f"{scratch_dir}/index", n_buckets=300)
+    few = search_plan.one_query(spark, "table value")
+    # Made-up words: 5,000 distinct terms of four letters.
+    letters = "abcdefghijklmnopqrst"
+    words = [a + b + c + d for a in letters for b in letters for c in letters for d in "ab"][:5000]
+    many = search_plan.one_query(spark, " ".join(words))
+    for queries in (few, many):
+        plan = plan_of(search_plan.search_index(built, queries))
+        assert re.search(r"PartitionFilters: \[.*bucket#\d+ (IN|INSET) ", plan)
 
 
 def test_top_k_is_limited_before_the_shuffle(spark, root):

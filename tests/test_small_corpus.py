@@ -107,13 +107,31 @@ def test_results_do_not_depend_on_partitioning(spark, corpus):
     assert all(r["s"] == pytest.approx(1.0) for r in tf_sums)
 
 
-def test_large_vocabulary_path_gives_the_same_index(spark, data_dir, scratch_dir):
-    """Force the hot/cold split (hot terms broadcast, the rest shuffled) and compare."""
+def test_index_does_not_depend_on_how_posts_are_dealt_into_blocks(spark, data_dir, scratch_dir):
     from quarry import jobs
 
     posts = jobs.corpus(spark, f"{data_dir}/sf0.01")
     whole = index_plan.build_index(posts, f"{scratch_dir}/whole")
-    split = index_plan.build_index(posts, f"{scratch_dir}/split", hot_fraction=0.05, broadcast_rows=1000)
+    split = index_plan.build_index(posts, f"{scratch_dir}/split", n_buckets=7, block_posts=50)
     a = sorted(map(tuple, index_plan.index_table(whole).collect()))
     b = sorted(map(tuple, index_plan.index_table(split).collect()))
     assert a == b and len(a) > 0
+
+
+def test_a_term_in_every_post_is_shared_out(spark):
+    posts = spark.range(400).select(F.col("id").alias("doc_id"), F.concat(F.lit("the w"), F.lit("x")).alias("body"))
+    stats = weights.term_stats(analysis.tokenize(posts))
+    found = weights.tfidf(stats, block_posts=10)
+    assert found.filter("term = 'the' and idf = 1.0 and weight = 0.5").select("doc_id").distinct().count() == 400
+    assert found.count() == 800
+
+
+def test_components_of_a_long_chain(spark):
+    from quarry.operators.graph import link_components
+
+    chain = spark.range(1, 300).select(
+        (F.col("id") + 1).alias("post_id"), F.col("id").alias("related_post_id"), F.lit(3).alias("link_type_id")
+    )
+    others = spark.createDataFrame([(900, 900, 3), (901, 1, 1), (None, 5, 3), (801, 800, 3)], "post_id long, related_post_id long, link_type_id int")
+    rows = {tuple(r) for r in link_components(chain.unionByName(others)).collect()}
+    assert rows == {(i, 1, 300) for i in range(1, 301)} | {(800, 800, 2), (801, 800, 2)}
