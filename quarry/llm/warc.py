@@ -68,13 +68,15 @@ def _record(digest: Column, size: Column, first: Column) -> Column:
     )
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, compression: str = "none") -> None:
     """Write a record for every row of ``pages`` (``page_id``, ``url``, ``html``) below ``path``.
 
     Of equal payloads of at least ``LEAST_SHARED`` bytes, the page with the
     smallest id is a response and the others revisit it; rows that repeat
     that id are responses too.  A null ``html`` is an empty payload, a null
     ``url`` leaves out the address, a null id is written as an empty one.
+    With ``compression`` ``gzip`` each file is one compressed member: far
+    smaller, but damage then costs all records of its file.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     sized = rows.withColumns({"digest": F.sha2(F.col("html").cast("binary"), 256), "size": F.octet_length("html")})
@@ -89,7 +91,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     joined = sized.join(shared, F.col("digest") == F.col("shared_digest"), "left")
     first = F.when(F.col("page_id").eqNullSafe(F.col("first")), F.lit(None)).otherwise(F.col("first"))
     records = joined.select(_record(F.col("digest"), F.col("size"), first).alias("value"))
-    records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression=compression)
 
 
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
@@ -184,7 +186,7 @@ def _read(batches):
             rows, held = [], 0
             for record in salvage(data):
                 rows.append({"path": path} | record)
-                held += record["length"]
+                held += len(record.get("payload") or b"")
                 if held > 16_000_000:
                     yield pa.RecordBatch.from_pylist(rows, _READ_ARROW)
                     rows, held = [], 0
@@ -205,7 +207,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Archive all pages, read the archives back and tell what each record holds."""
     path = new_work_dir(spark, "archives")
-    write_archives(spark.read.parquet(f"{tables}/pages.parquet"), path)
+    write_archives(spark.read.parquet(f"{tables}/pages.parquet"), path, compression="gzip")
     page = lambda name: F.substring(name, len(_URN) + 1, 40).try_cast("bigint")
     return (
         read_archives(spark, path)

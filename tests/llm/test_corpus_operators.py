@@ -11,11 +11,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from quarry.llm import decontamination, licenses, near_duplicates, packing, pages, quality, sharding, token_counts, token_files, warc
-from quarry.llm.components import components
 from quarry.llm.encoding import Encoder
+from quarry.operators.graph import components
 
 ODD = [None, "", "   ", "one", "a  b \n c", "one two three four five", "one two three four five", "é ß 日本 x", "word " * 9000]
 
@@ -224,6 +225,12 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
     assert {k: r.record_type for k, r in found.items()} == {f"urn:page:{i}": "revisit" if i == 3 else "response" for i in range(1, 6)}
     assert found["urn:page:3"].refers_to == "urn:page:1" and found["urn:page:3"].payload_bytes == len(long.encode())
 
+    again = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc.write_archives(again, str(tmp_path / "z"), compression="gzip")
+    kept = ["record_id", "record_type", "refers_to", "payload_digest", "payload_bytes", "problem"]
+    packed = warc.read_archives(spark, str(tmp_path / "z")).select(kept).collect()
+    assert sorted(map(str, packed)) == sorted(str(Row(**{k: r[k] for k in kept})) for r in found.values())
+
     data = next((tmp_path / "a").glob("part-*")).read_bytes()
     starts = [m.start() for m in re.finditer(rb"WARC/1\.1\r\nWARC-Type", data)]
     for broken in (data.replace(b"<p>", b"<q>", 1), data.replace(b"WARC-Record-ID", b"WARC-Recor????", 1)):  # deliberately damaged
