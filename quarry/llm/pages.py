@@ -120,11 +120,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
     repeated = suffixes.groupBy("host", "head").agg(F.min("row").alias("a"), F.max("row").alias("b")).filter("a != b")
     covered = suffixes.join(repeated, ["host", "head"]).groupBy("row").agg(F.collect_set("at").alias("covered"))
 
-    joined = parsed.join(covered, "row", "left")
-    unique = F.udf(_unique, "string", useArrow=False)
+    # Pages with a marked article are whole already; only the others meet what their hosts repeat.
     whole = F.array_join("blocks", "\n")
+    unique = F.udf(_unique, "string", useArrow=False)
+    rest = parsed.filter(~F.col("marked")).join(covered, "row", "left")
     text = F.when(F.col("covered").isNull(), whole).otherwise(unique("blocks", "covered"))
-    return joined.select("page_id", "url", text.alias("text"))
+    return (
+        parsed.filter("marked")
+        .select("page_id", "url", whole.alias("text"))
+        .unionByName(rest.select("page_id", "url", text.alias("text")))
+    )
 
 
 def _unique(blocks: list[str], covered: list[int] | None) -> str | None:
