@@ -27,6 +27,11 @@ from quarry.functions.xml import (
 from quarry.reference_sql import POST_ROWS_CTE
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that later filters cannot push below its computation and so repeat."""
+    return rows.select("*", F.explode_outer(F.array(value)).alias(name))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``text``, ``trimmed``, ``pairs`` and the line ``kind`` to each line.
 
@@ -37,7 +42,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     text = line_text(F.col("value"))
     staged = lines.withColumn("text", text).withColumn("trimmed", trim_ws(F.col("text")))
-    staged = staged.withColumn("pairs", attribute_pairs(F.col("text")))
+    staged = computed_once(staged, "pairs", attribute_pairs(F.col("text")))
     names = attribute_names(F.col("pairs"))
     trimmed = F.col("trimmed")
     starts_row = trimmed.startswith("<row")
@@ -55,12 +60,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("bad"))
     )
     reason = (
-        F.when(kind != "bad", F.lit(None).cast("string"))
+        F.when(F.col("kind") != "bad", F.lit(None).cast("string"))
         .when(starts_row & ~trimmed.endswith("/>"), F.lit("unterminated"))
         .when(~unique, F.lit("duplicate_attribute"))
         .otherwise(F.lit("unparseable"))
     )
-    return staged.withColumn("kind", kind).withColumn("reason", reason)
+    return computed_once(staged, "kind", kind).withColumn("reason", reason)
 
 
 def dump_attributes(lines: DataFrame) -> DataFrame:
@@ -83,7 +88,7 @@ def post_rows(lines: DataFrame) -> DataFrame:
     rows = lines.select("file", "line_no", text.alias("text")).filter(
         is_row_line(F.col("text"))
     )
-    pairs = rows.select("file", "line_no", attribute_pairs(F.col("text")).alias("pairs"))
+    pairs = computed_once(rows, "pairs", attribute_pairs(F.col("text")))
     return pairs.select(
         "file",
         "line_no",

@@ -9,6 +9,7 @@ import pytest
 from quarry import jobs
 from quarry.plans import index as index_plan
 from quarry.plans import search as search_plan
+from quarry.sources import dump
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -40,6 +41,16 @@ def test_index_lookup_prunes_for_few_and_for_many_terms(spark, root, scratch_dir
         assert re.search(r"PartitionFilters: \[.*bucket#\d+ (IN|INSET) ", plan)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [jobs.corpus, jobs.validate_rows, lambda spark, root: dump.load_dump(jobs.lines(spark, root), dump.POSTS)],
+    ids=["corpus", "validate_rows", "load_dump"],
+)
+def test_attributes_of_a_line_are_parsed_once(spark, root, job):
+    plan = job(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, root):
     found = search_plan.search(jobs.corpus(spark, root), jobs.query_log(spark, root))
     plan = plan_of(found)
