@@ -1,13 +1,15 @@
 """Web archives: writing pages as WARC records, and a reader that salvages damaged files.
 
 Archives are written by Spark's text writer: a record is a line whose separator
-is the blank lines that end every WARC record.  The reader checks each record.
+is the blank lines that end every WARC record.  In compressed archives each record
+is a gzip member of its own.  The reader checks each record.
 Where a check fails, it looks for the next version line or compressed member
 that starts a sound record, and reports the bytes in between.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -75,9 +77,11 @@ def write_archives(pages: DataFrame, path: str, compression: str = "none") -> No
     smallest id is a response and the others revisit it; rows that repeat
     that id are responses too.  A null ``html`` is an empty payload, a null
     ``url`` leaves out the address, a null id is written as an empty one.
-    With ``compression`` ``gzip`` each file is one compressed member: far
-    smaller, but damage then costs all records of its file.
+    With ``compression`` ``gzip`` each record is a compressed member of its
+    own, so that damage to one leaves the others readable.
     """
+    if compression not in ("none", "gzip"):
+        raise ValueError(f"compression is none or gzip, not {compression}")
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     sized = rows.withColumns({"digest": F.sha2(F.col("html").cast("binary"), 256), "size": F.octet_length("html")})
     shared = (
@@ -91,7 +95,25 @@ def write_archives(pages: DataFrame, path: str, compression: str = "none") -> No
     joined = sized.join(shared, F.col("digest") == F.col("shared_digest"), "left")
     first = F.when(F.col("page_id").eqNullSafe(F.col("first")), F.lit(None)).otherwise(F.col("first"))
     records = joined.select(_record(F.col("digest"), F.col("size"), first).alias("value"))
-    records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression=compression)
+    end = "\r\n\r\n"
+    if compression == "gzip":
+        # The text writer passes on the bytes of a string as they are.
+        records, end = records.mapInArrow(_compress, "value binary").select(F.col("value").cast("string").alias("value")), "\0"
+    records.write.option("lineSep", end).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+
+
+def _member(record: bytes) -> bytes:
+    """The record as a gzip member without its last byte, a zero that the writer adds as line separator."""
+    member = gzip.compress(record + b"\r\n\r\n", 6, mtime=0)
+    # A member ends with its plain size, low byte first: from 16 MB on, an empty member has to bring the zero.
+    return (member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0))[:-1]
+
+
+def _compress(batches):
+    for batch in batches:
+        for at in range(0, batch.num_rows, 200):
+            members = [_member(value.as_buffer().to_pybytes()) for value in batch.column(0).slice(at, 200)]
+            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["value"])
 
 
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
@@ -134,44 +156,55 @@ def _parse(data: bytes, at: int) -> tuple[int, dict] | str:
     }
 
 
-def _inflate(data: bytes, at: int) -> tuple[int, bytes] | str:
-    """The compressed member at ``at`` and where it ends, or what is wrong there."""
-    inflater = zlib.decompressobj(31)
-    try:
-        plain = inflater.decompress(data[at:]) + inflater.flush()
-    except zlib.error as error:
-        return f"member: {error}"
-    return (len(data) - len(inflater.unused_data), plain) if inflater.eof else "member is cut off"
+def _inflate(data: bytes, at: int) -> tuple[int, bytes, str | None]:
+    """Of the compressed member at ``at``: where reading ended, the bytes unpacked until then, and what stopped it early."""
+    inflater, plain, step = zlib.decompressobj(31), [], 1 << 16
+    while at < len(data):
+        before = inflater.copy()
+        try:
+            plain.append(inflater.decompress(data[at : at + step]))
+        except zlib.error as error:
+            if step == 1:
+                return at, b"".join(plain), f"member: {error}"
+            # An error takes the output of its whole step along: come closer in smaller ones.
+            inflater, step = before, step // 16
+            continue
+        at = min(at + step, len(data)) - len(inflater.unused_data)
+        if inflater.eof:
+            return at, b"".join(plain), None
+    return at, b"".join(plain), "member is cut off"
 
 
-def _sound(data: bytes, at: int) -> tuple[int, list[dict]] | str:
-    """The records that start at ``at``: one, or all of a compressed member."""
+def _sound(data: bytes, at: int) -> tuple[int, list[dict], str | None]:
+    """Where reading from ``at`` ended, the records found, one or all of a compressed member, and what is wrong there."""
     if not data.startswith(_MEMBER, at):
         found = _parse(data, at)
-        return found if isinstance(found, str) else (found[0], [found[1]])
-    member = _inflate(data, at)
-    if isinstance(member, str):
-        return member
-    records = list(salvage(member[1]))
-    broken = next((r["problem"] for r in records if r["problem"]), None)
-    return broken if broken and len(records) == 1 else (member[0], records)
+        return (at, [], found) if isinstance(found, str) else (found[0], [found[1]], None)
+    end, plain, problem = _inflate(data, at)
+    records = list(salvage(plain))
+    if problem or len(records) == 1 and records[0]["problem"]:
+        return end, [r for r in records if not r["problem"]], problem or records[0]["problem"]
+    return end, records, None
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """Every sound record in a file, and a row with a ``problem`` for each gap between them."""
+    """Every sound record in a file, and a row with a ``problem`` for each gap between them.
+
+    Records of a compressed member have the place of the member.  A damaged
+    member gives the records before the damage, and is part of a gap as well.
+    """
     at, gap, problem = 0, None, ""
     starts = re.compile(_VERSION.pattern + b"|" + re.escape(_MEMBER))
     while at < len(data):
-        found = _sound(data, at)
-        if isinstance(found, str):
-            gap, problem = (at, found) if gap is None else (gap, problem)
-            following = starts.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if gap is not None:
+        end, records, wrong = _sound(data, at)
+        if wrong:
+            gap, problem = (at, wrong) if gap is None else (gap, problem)
+            # A damaged member may have been read into the next one, but version lines inside it are its own.
+            following = (m.start() for m in starts.finditer(data, at + 1) if m[0] == _MEMBER or m.start() >= end)
+            end = next(following, len(data))
+        elif gap is not None:
             yield {"offset": gap, "length": at - gap, "problem": problem}
             gap = None
-        end, records = found
         for record in records:
             yield {"problem": None} | record | {"offset": at, "length": end - at}
         at = end

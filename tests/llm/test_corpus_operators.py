@@ -239,3 +239,23 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
         assert sum(r["length"] for r in found) == len(broken)
     members = gzip.compress(data[: starts[1]]) + b"junk" + gzip.compress(data[starts[1] :])
     assert [bool(r["problem"]) for r in warc.salvage(members)] == [False, True, False, False, False, False]
+
+
+def test_damage_to_compressed_archives_costs_one_record(spark, tmp_path):
+    rows = [(i, "u", f"<p>page {i}</p>" * 50) for i in range(6)]
+    pages_ = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages_, str(tmp_path / "z"), compression="gzip")
+    data = next((tmp_path / "z").glob("part-*")).read_bytes()
+    ids = lambda found: {r["record_id"] for r in found if not r["problem"]}
+    whole = list(warc.salvage(data))
+    assert gzip.decompress(data).count(b"WARC-Type") == 6 == len(ids(whole)) and sum(r["length"] for r in whole) == len(data)
+
+    third = whole[2]
+    at = third["offset"] + third["length"] // 2
+    damaged = data[:at] + bytes([data[at] ^ 255]) + data[at + 1 :]  # deliberately damaged
+    found = list(warc.salvage(damaged))
+    assert ids(whole) - ids(found) == {third["record_id"]} and sum(bool(r["problem"]) for r in found) == 1
+
+    one = gzip.compress(gzip.decompress(data))  # all records in one member, deliberately cut off
+    assert len(ids(warc.salvage(one[:-12]))) >= 5
+    assert warc._member(b"x" * (1 << 24)).endswith(b"\0\0\0")
