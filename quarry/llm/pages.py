@@ -9,7 +9,6 @@ words; suffixes of distinct pages that begin alike mark boilerplate.
 
 from __future__ import annotations
 
-import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -21,35 +20,42 @@ from quarry.runtime import checkpointed
 #: Words that pages of a host must share in a row to count as boilerplate.
 RUN = 8
 
-_LEFT_OUT = {"nav", "footer", "aside", "form", "script", "style", "noscript", "template", "head", "menu", "dialog", "button", "select", "svg", "iframe"}
+#: Elements that never hold the page's article, and those that may be wrapped around it.
+_NO_TEXT = {"script", "style", "noscript", "template", "head", "button", "select", "svg", "iframe"}
+_LEFT_OUT = _NO_TEXT | {"nav", "footer", "aside", "form", "menu", "dialog"}
 _BLOCKS = {
     "address", "article", "blockquote", "body", "dd", "div", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6",
     "header", "hr", "li", "main", "ol", "p", "pre", "section", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 } | _LEFT_OUT
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-_CHROME = re.compile(
-    r"(?i)(^|[\s_-])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|footer|menu|nav|navbar|"
-    r"navigation|newsletter|notice|popup|promo|related|share|sidebar|sponsored)($|[\s_-])"
+_CHROME = set(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies footer menu nav "
+    "navbar navigation newsletter notice popup promo related share sidebar sponsored".split()
 )
 
+#: Where a block lies: outside articles, in the page's article, or (from 1 on) in the n-th article inside an element that is left out.
+_OUTSIDE, _MARKED = 0, -1
+
 
 class _Page(HTMLParser):
-    """Collects blocks of text, and whether each lies in an article."""
+    """Collects blocks of text, and the article in which each lies."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool]] = []
+        self.blocks: list[tuple[str, int]] = []
         self.text: list[str] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        self.open: list[tuple[str, int, bool, bool]] = []
+        self.wrapped = 0
 
-    def _inside(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _inside(self) -> tuple[int, bool, bool]:
+        """The article, whether text is left out, and whether an article in here is left out too."""
+        return self.open[-1][1:] if self.open else (_OUTSIDE, False, False)
 
     def close_block(self) -> None:
-        main, left_out = self._inside()
+        article, left_out, _ = self._inside()
         text = " ".join("".join(self.text).split())
         if text and not left_out:
-            self.blocks.append((text, main))
+            self.blocks.append((text, article))
         self.text = []
 
     def handle_starttag(self, tag, attrs):
@@ -61,10 +67,18 @@ class _Page(HTMLParser):
             return
         if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
             self.open.pop()
-        main, left_out = self._inside()
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        chrome = tag in _LEFT_OUT or tag == "header" and not main or tag not in ("html", "body", "article", "main") and bool(_CHROME.search(names))
-        self.open.append((tag, main or tag in ("article", "main"), left_out or chrome))
+        article, left_out, closed = self._inside()
+        if tag in ("article", "main"):
+            if article == _OUTSIDE and not closed:
+                # A page has one main element, but comments and teasers can be articles as well.
+                self.wrapped += left_out and tag == "article"
+                article, left_out = self.wrapped if left_out and tag == "article" else _MARKED, False
+        elif tag not in ("html", "body"):
+            names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower().split()
+            chrome = tag in _LEFT_OUT or tag == "header" and article == _OUTSIDE or not _CHROME.isdisjoint(names)
+            closed = closed or tag in _NO_TEXT or chrome and article != _OUTSIDE
+            left_out = left_out or chrome
+        self.open.append((tag, article, left_out, closed))
 
     def handle_endtag(self, tag):
         if tag in _BLOCKS:
@@ -79,13 +93,18 @@ class _Page(HTMLParser):
 
 
 def main_blocks(html: str | None) -> tuple[list[str], bool]:
-    """The blocks of the page's article, or all its blocks outside menus and the like if none is marked."""
+    """The blocks of the page's article, or all its blocks outside menus and the like if none is marked.
+
+    An article inside an element that would be left out counts if it is the page's only one.
+    """
     page = _Page()
     page.feed(html or "")
     page.close()
     page.close_block()
-    marked = [text for text, main in page.blocks if main]
-    return (marked, True) if marked else ([text for text, _ in page.blocks], False)
+    marked = [text for text, article in page.blocks if article == _MARKED]
+    if not marked and page.wrapped == 1:
+        marked = [text for text, article in page.blocks if article == 1]
+    return (marked, True) if marked else ([text for text, article in page.blocks if article == _OUTSIDE], False)
 
 
 def _parse(batches):

@@ -217,6 +217,15 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in found.collect()} == {1: "T &amp; U\na b\nc", 2: "own text", 3: "other text", 4: "", 5: "open"}
 
 
+def test_articles_inside_left_out_elements():
+    text = lambda html: pages.main_blocks(html)[0]
+    assert text("<div class='layout has-sidebar'>x<article><p>own</article></div>") == ["own"]
+    assert text("<form><div class='sidebar page'><main>own<div class='ad'>buy</div></main></div></form>") == ["own"]
+    assert text("<article>own</article><aside><article>teaser</article></aside>") == ["own"]
+    assert text("<p>own<div class='comments'><article>a</article><article>b</article></div>") == ["own"]
+    assert text("<p>own<div class='nav-less'>more</div><div class='big Menu'>menu</div>") == ["own", "more"]
+
+
 def test_archives_round_trip_and_salvage(spark, tmp_path):
     long = "<p>é</p>" * 40
     rows = [(3, "u", long), (1, None, long), (2, "a b", "short"), (4, "u", None), (5, "u", "WARC/1.1\r\n\r\n\r\n" * 9)]
