@@ -1,10 +1,12 @@
 """The main text of web pages.
 
 Markup decides where it is clear: what lies inside an article is kept, and
-menus, footers, adverts and the like are left out.  Pages without a marked
-article keep their other blocks, less what the host repeats.  For that, the
-suffixes of all its pages' words are brought into one order by their first
-words; suffixes of distinct pages that begin alike mark boilerplate.
+menus, footers, adverts and the like are left out.  From what remains, runs of
+words are removed that a large part of the host's different texts repeat.
+
+A maximal repeated run is the union of the windows of ``RUN`` words in it, so
+counting windows finds the same words as an order of all suffixes would, and
+needs no task that holds a whole host.
 """
 
 from __future__ import annotations
@@ -12,13 +14,19 @@ from __future__ import annotations
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.runtime import checkpointed
 
-#: Words that pages of a host must share in a row to count as boilerplate.
-RUN = 8
+#: Words that texts must share in a row, and the share of a host's different texts (two at least) that makes them boilerplate.
+RUN, SHARE = 8, 0.25
+
+#: From this many words on, a repeated run may be an article of its own: one of the texts keeps it.
+PASSAGE = 50
+
+#: Repeated windows that are sent to all executors at most.
+BROADCAST_WINDOWS = 200_000
 
 #: Elements that never hold the page's article, and those that may be wrapped around it.
 _NO_TEXT = {"script", "style", "noscript", "template", "head", "button", "select", "svg", "iframe"}
@@ -92,7 +100,7 @@ class _Page(HTMLParser):
             self.text.append(data)
 
 
-def main_blocks(html: str | None) -> tuple[list[str], bool]:
+def main_blocks(html: str | None) -> list[str]:
     """The blocks of the page's article, or all its blocks outside menus and the like if none is marked.
 
     An article inside an element that would be left out counts if it is the page's only one.
@@ -104,18 +112,42 @@ def main_blocks(html: str | None) -> tuple[list[str], bool]:
     marked = [text for text, article in page.blocks if article == _MARKED]
     if not marked and page.wrapped == 1:
         marked = [text for text, article in page.blocks if article == 1]
-    return (marked, True) if marked else ([text for text, article in page.blocks if article == _OUTSIDE], False)
+    return marked or [text for text, article in page.blocks if article == _OUTSIDE]
 
 
 def _parse(batches):
     for batch in batches:
         for at in range(0, batch.num_rows, 200):
             part = batch.slice(at, 200)
-            found = [main_blocks(h) for h in part.column(2).to_pylist()]
-            blocks = pa.array([b for b, _ in found], pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns[:2], blocks, pa.array([m for _, m in found])], ["page_id", "url", "blocks", "marked"]
-            )
+            blocks = pa.array([main_blocks(h) for h in part.column(2).to_pylist()], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([*part.columns[:2], blocks], ["page_id", "url", "blocks"])
+
+
+def _windows(blocks: Column) -> Column:
+    """A hash of each ``RUN`` neighbouring words, in text order."""
+    words = F.flatten(F.transform(blocks, lambda b: F.split(b, " ")))
+    # An array of one element, transformed, computes the words once.
+    hashed = F.transform(
+        F.array(words),
+        lambda w: F.when(
+            F.size(w) >= RUN,
+            F.transform(F.sequence(F.lit(0), F.size(w) - RUN), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(RUN)])),
+        ).otherwise(F.array().cast("array<bigint>")),
+    )
+    return F.flatten(hashed)
+
+
+def _boilerplate(parsed: DataFrame) -> DataFrame:
+    """``host``, ``window`` and ``first``, the least text that has it, for windows that much of a host repeats."""
+    # Equal texts of a host count once.
+    texts = parsed.filter(F.size("blocks") > 0).groupBy("host", "text_id").agg(F.first("blocks").alias("blocks"))
+    # The window null stands in every text: it counts the texts of a host.
+    found = texts.select("host", "text_id", F.explode(F.array_append(F.array_distinct(_windows(F.col("blocks"))), F.lit(None))).alias("window"))
+    counted = found.groupBy("host", "window").agg(F.count(F.lit(1)).alias("texts"), F.min("text_id").alias("first"))
+    counted = checkpointed(counted.filter("texts > 1"))
+    hosts = counted.filter("window is null").select("host", F.col("texts").alias("all_texts"))
+    often = counted.filter("window is not null").join(hosts, "host").filter(F.col("texts") >= SHARE * F.col("all_texts"))
+    return checkpointed(often.select("host", "window", "first"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -123,46 +155,59 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by line feeds in page order.  A null or empty page has an
     empty text.  Rows that share an id are pages of their own.  Pages without a
-    host are compared with each other.
+    host are compared with each other.  Pages of a host with equal texts keep
+    or lose the same words.
     """
-    columns = "page_id bigint, url string, blocks array<string>, marked boolean"
-    parsed = checkpointed(pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(_parse, columns))
-    parsed = parsed.withColumn("row", F.monotonically_increasing_id())
-
-    host = F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit(""))
-    words = parsed.filter(~F.col("marked")).select(
-        "row", host.alias("host"), F.explode(F.array(F.flatten(F.transform("blocks", lambda b: F.split(b, " "))))).alias("words")
-    )
-    suffixes = words.filter(F.size("words") >= RUN).select(
-        "row", "host", "words", F.explode(F.sequence(F.lit(0), F.size("words") - RUN)).alias("at")
-    ).select("row", "host", "at", F.xxhash64(F.slice("words", F.col("at") + 1, RUN)).alias("head"))
-    repeated = suffixes.groupBy("host", "head").agg(F.min("row").alias("a"), F.max("row").alias("b")).filter("a != b")
-    covered = suffixes.join(repeated, ["host", "head"]).groupBy("row").agg(F.collect_set("at").alias("covered"))
-
-    # Pages with a marked article are whole already; only the others meet what their hosts repeat.
+    parsed = pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(_parse, "page_id bigint, url string, blocks array<string>")
+    host = F.xxhash64(F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")))
+    parsed = parsed.select("*", host.alias("host"), F.xxhash64("blocks").alias("text_id"))
+    repeated = _boilerplate(parsed)
+
+    # At most 1 / SHARE texts' worth of windows a host, however many pages it has.
+    by_host = repeated.groupBy("host").agg(F.collect_list("window").alias("often"), F.collect_list("first").alias("first"))
+    if repeated.count() <= BROADCAST_WINDOWS:
+        by_host = F.broadcast(by_host)
+    rows = parsed.join(by_host, "host", "left")
     whole = F.array_join("blocks", "\n")
-    unique = F.udf(_unique, "string", useArrow=False)
-    rest = parsed.filter(~F.col("marked")).join(covered, "row", "left")
-    text = F.when(F.col("covered").isNull(), whole).otherwise(unique("blocks", "covered"))
-    return (
-        parsed.filter("marked")
-        .select("page_id", "url", whole.alias("text"))
-        .unionByName(rest.select("page_id", "url", text.alias("text")))
+    windows = F.when(F.col("often").isNotNull(), _windows(F.col("blocks")))
+    # One row an element: the windows are computed once.
+    rows = rows.select("page_id", "url", "blocks", "text_id", "often", "first", F.explode(F.array(windows)).alias("windows"))
+    met = F.arrays_overlap("windows", "often")
+    hidden = F.array_intersect("windows", "often")
+    own = F.array_intersect(
+        hidden, F.transform(F.filter(F.arrays_zip("often", "first"), lambda x: x["first"] == F.col("text_id")), lambda x: x["often"])
     )
+    without = F.udf(_without, "string", useArrow=False)
+    some = F.when(met, F.struct(hidden.alias("hidden"), own.alias("own"), F.col("windows").alias("windows")))
+    return rows.select("page_id", "url", F.coalesce(without(F.when(met, F.col("blocks")), some), whole).alias("text"))
 
 
-def _unique(blocks: list[str], covered: list[int] | None) -> str | None:
-    """The blocks without words inside covered runs."""
-    if covered is None:
+def _without(blocks: list[str] | None, found) -> str | None:
+    """The blocks without repeated runs, except for long ones that this text keeps."""
+    if found is None:
         return None
-    hidden, at, kept = {i + k for i in covered for k in range(RUN)}, 0, []
+    hidden, own = set(found.hidden), set(found.own)
+    left_out: set[int] = set()
+    run: list[int] = []
+    for at in [i for i, w in enumerate(found.windows) if w in hidden] + [len(found.windows) + RUN]:
+        if run and at > run[-1] + RUN:
+            _leave_out(run, [i for i in run if found.windows[i] in own], left_out)
+            run = []
+        run.append(at)
+    at, kept = 0, []
     for block in blocks:
         words = block.split(" ")
-        kept.append(" ".join(w for i, w in enumerate(words, at) if i not in hidden))
+        kept.append(" ".join(w for i, w in enumerate(words, at) if i not in left_out))
         at += len(words)
     return "\n".join(b for b in kept if b)
 
 
+def _leave_out(run: list[int], own: list[int], left_out: set[int]) -> None:
+    """Add the words of the windows of one maximal run, less those of a long run that are kept here."""
+    words = {i + k for i in run for k in range(RUN)}
+    left_out |= words - {i + k for i in own for k in range(RUN)} if len(words) >= PASSAGE else words
+
+
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of all pages and its length."""
     found = extract_text(spark.read.parquet(f"{tables}/pages.parquet"))

@@ -217,8 +217,22 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in found.collect()} == {1: "T &amp; U\na b\nc", 2: "own text", 3: "other text", 4: "", 5: "open"}
 
 
+def test_repeated_runs_cost_no_main_text(spark):
+    words = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    article, quote, menu = words("a", 80), words("q", 20), words("m", 10)
+    rows = [("copy", f"<p>{article}")] * 2  # equal pages
+    rows += [("two", f"<p>{article}<p>{day}") for day in ("monday", "tuesday")]
+    rows += [("many", f"<article><p>{menu}<p>{words(f'x{i}y', 30)}<p>{quote if i < 2 else 'end'}</article>") for i in range(12)]
+    table = spark.createDataFrame([(i, f"http://{h}.example/{i}", t) for i, (h, t) in enumerate(rows)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in pages.extract_text(table).collect()}
+    assert found[0] == found[1] == article
+    assert sorted([found[2], found[3]], key=len)[1].startswith(article) and {found[2][-6:], found[3][-6:]} == {"monday", "uesday"}
+    for i in range(12):
+        assert found[4 + i] == f"{words(f'x{i}y', 30)}\n{quote if i < 2 else 'end'}"
+
+
 def test_articles_inside_left_out_elements():
-    text = lambda html: pages.main_blocks(html)[0]
+    text = pages.main_blocks
     assert text("<div class='layout has-sidebar'>x<article><p>own</article></div>") == ["own"]
     assert text("<form><div class='sidebar page'><main>own<div class='ad'>buy</div></main></div></form>") == ["own"]
     assert text("<article>own</article><aside><article>teaser</article></aside>") == ["own"]
