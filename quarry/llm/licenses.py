@@ -3,7 +3,8 @@
 Texts are cut into overlapping windows twice as long as the notices of a size
 class, so that every notice lies whole in one window.  A window that holds four
 fifths of a notice has a similarity of at least 0.2 to it; with 32 bands of one
-MinHash value it meets the notice with a probability above 0.999.
+MinHash value it meets the notice with a probability above 0.999.  The words
+that tell a licence from its relatives, its name and version, must all be there.
 """
 
 from __future__ import annotations
@@ -14,18 +15,45 @@ from pyspark.sql import functions as F
 #: Words in a shingle, MinHash bands, and share of a notice's shingles that must be there.
 WIDTH, BANDS, CONTAINED = 3, 32, 0.8
 
-#: Licence notices by SPDX identifier, as their authors ask to have them written.
+_GNU = "it under the terms of the {} as published by the Free Software Foundation, either version {} of the License"
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution. "
+)
+_GPL, _LGPL, _LIBRARY, _AGPL = (f"GNU {kind}General Public License" for kind in ("", "Lesser ", "Library ", "Affero "))
+_CC = "This work is licensed under a Creative Commons {} 4.0 International License."
+_CC_KINDS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+#: SPDX identifier, notice, and the name and version in it that must be there word for word.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "You may not use this file except in compliance with the License."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "the Apache License", "License, Version 2.0"),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1.", "the Apache License", "License, Version 1.1"),
+    ("MIT", "Released under the MIT License.", "the MIT License", None),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "free of charge", None),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.", "provided that the above copyright notice and this permission notice", None),
+    ("BSD-2-Clause", _BSD + "THIS SOFTWARE IS PROVIDED", "the distribution. THIS SOFTWARE", None),
+    *[("BSD-3-Clause", f"{_BSD}{mark}Neither the name of", f"the distribution. {mark}Neither the name", None) for mark in ("3. ", "* ", "- ", "")],
+    *[
+        (f"{spdx}-{version}", text, f"{before} {name}", f"{after} {version.removesuffix('.0')}{end}")
+        for spdx, name, versions in [("GPL", _GPL, ("2.0", "3.0")), ("LGPL", _LGPL, ("2.1", "3.0")), ("LGPL", _LIBRARY, ("2.0",)), ("AGPL", _AGPL, ("3.0",))]
+        for version in versions
+        for text, before, after, end in [
+            (f"This work is licensed under the {name}, version {version.removesuffix('.0')}.", "the", "License, version", ""),
+            (_GNU.format(name, version.removesuffix(".0")), "the", "either version", " of the License"),
+        ]
+    ],
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla Public License", "License, v. 2.0"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1", "Mozilla Public License", "License Version 1.1"),
+    ("CC0-1.0", "This work is marked with CC0 1.0 Universal.", "CC0 1.0 Universal", None),
+    *[(f"CC-{kind}-4.0", _CC.format(name), f"Creative Commons {name}", f"{name} 4.0 International") for kind, name in _CC_KINDS.items()],
+    *[(f"CC-{kind}-4.0", f"Licensed under CC {kind} 4.0.", f"CC {kind} 4.0", None) for kind in _CC_KINDS],
 ]
+_COLUMNS = "license string, notice string, name string, version string"
 
 
 def _fixed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -54,19 +82,23 @@ def _bands(shingles: Column) -> Column:
     return F.array(*[least(band) for band in range(BANDS)])
 
 
-def scan_notices(rows: DataFrame, key: str, text: str, notices: list[tuple[str, str]]) -> DataFrame:
+def scan_notices(rows: DataFrame, key: str, text: str, notices: DataFrame | list[tuple]) -> DataFrame:
     """``doc_id``, ``license``, ``word`` and ``containment`` for each notice that a text holds.
 
-    ``notices`` are ``(license, text)`` pairs of at least three words; they are
-    few enough to stand in the query plan.  Of several matches of a license the
+    ``notices`` has ``license``, ``notice``, ``name`` and ``version``, each text of
+    at least three words; a null name or version asks for nothing.  They are few
+    enough to stand in the query plan.  Of several matches of a license the
     fullest is given, then the first; ``word`` is where its window begins.
     Null and empty texts hold none; rows that share a key are read as one text each.
     """
     spark = rows.sparkSession
-    known = _with_shingles(spark.createDataFrame(notices, "license string, notice string"), "notice")
+    known = notices if isinstance(notices, DataFrame) else spark.createDataFrame(notices, _COLUMNS)
+    for part in ("name", "version"):
+        known = _with_shingles(known, part).drop(part).withColumnRenamed("shingles", part)
+    known = _with_shingles(known.withColumn("marks", F.array_union("name", "version")), "notice")
     # The next power of two: notices of one class share their windows.
     size_class = F.pow(F.lit(2), F.ceil(F.log2(F.size("shingles")))).cast("int")
-    known = known.select("license", F.array_distinct("shingles").alias("notice"), size_class.alias("class"))
+    known = known.select("license", "marks", F.array_distinct("shingles").alias("notice"), size_class.alias("class"))
     held = known.agg(F.array_distinct(F.flatten(F.collect_list("notice"))).alias("s"), F.collect_set("class").alias("c")).first()
 
     texts = _with_shingles(rows.select(F.col(key).alias("doc_id"), F.col(text).alias("__text")), "__text").drop("__text")
@@ -78,10 +110,11 @@ def scan_notices(rows: DataFrame, key: str, text: str, notices: list[tuple[str,
     windows = _fixed(windows.select("doc_id", "class", "word", "shingles"), "window", F.slice("shingles", F.col("word") + 1, 2 * F.col("class")))
     windows = windows.drop("shingles").filter(F.arrays_overlap("window", F.lit(held["s"])))
     banded = windows.select("*", F.posexplode(_bands(F.col("window"))).alias("band", "value"))
-    indexed = known.select("license", "notice", "class", F.posexplode(_bands(F.col("notice"))).alias("band", "value"))
+    indexed = known.select("license", "marks", "notice", "class", F.posexplode(_bands(F.col("notice"))).alias("band", "value"))
     contained = F.size(F.array_intersect("notice", "window")) / F.size("notice")
     matches = (
         banded.join(F.broadcast(indexed), ["class", "band", "value"])
+        .filter(F.size(F.array_except("marks", "window")) == 0)
         .select("doc_id", "license", "word", contained.alias("containment"))
         .filter(F.col("containment") >= CONTAINED)
     )

@@ -204,6 +204,16 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.license) for r in found.collect()} == {(1, "MIT"), (2, "MIT")}
 
 
+def test_licence_versions_are_told_apart(spark):
+    own = [(i, f"some words before {n[1]} and some after", n[0]) for i, n in enumerate(licenses.NOTICES)]
+    own.append((100, "Licensed under the Apache License, Version 1.0.", None))
+    own.append((101, "This work is licensed under the GNU General Public License, version 1.", None))
+    rows = spark.createDataFrame([r[:2] for r in own], "doc_id long, text string")
+    notices = spark.createDataFrame(licenses.NOTICES, "license string, notice string, name string, version string")
+    found = licenses.scan_notices(rows, "doc_id", "text", notices).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, _, name in own if name}
+
+
 def test_page_text(spark):
     menu = "<p>one two three four five six seven eight</p>"
     rows = [
