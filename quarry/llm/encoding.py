@@ -3,11 +3,14 @@
 A byte-level BPE tokenizer first cuts a text into pretokens and merges only
 inside them.  It always cuts in front of a single space that stands between two
 other characters, so the words between such spaces encode on their own.  A
-worker remembers the words it has met and encodes each of them once.
+worker remembers the words it has met and encodes each of them once.  Texts are
+encoded whole where the tokenizer cuts in another way, or where they hold one of
+its added tokens.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from functools import lru_cache
@@ -33,8 +36,19 @@ def _stands_alone(word: str) -> bool:
     return bool(inner) and not inner[0].isspace() and not inner[-1].isspace()
 
 
+def _cuts_words(tokenizer) -> bool:
+    """Whether the tokenizer cuts texts as ``PRETOKEN`` does, and changes nothing before."""
+    rules = json.loads(tokenizer.to_str())
+    cut = rules["pre_tokenizer"] or {}
+    return (
+        (cut.get("type"), cut.get("use_regex"), cut.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and rules["normalizer"] is rules["post_processor"] is None
+        and rules["model"]["type"] == "BPE"
+    )
+
+
 class Encoder:
-    """Encodes texts with one tokenizer file; special tokens in a text are ordinary text.
+    """Encodes texts with one tokenizer file, as the library does without special tokens around a text.
 
     With ``starts`` it gives the position of every token's first character
     instead of its id.
@@ -44,8 +58,9 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.starts = starts
+        self.by_word = _cuts_words(self.tokenizer)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.attached: set[str] = set()
 
@@ -68,6 +83,13 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """One string of unsigned 32-bit integers for each text."""
+        whole = {i: t for i, t in enumerate(texts) if not self.by_word or any(a in t for a in self.added)}
+        ids = self._encode_words(["" if i in whole else t for i, t in enumerate(texts)] if whole else texts)
+        for i, found in zip(whole, self.tokenizer.encode_batch(list(whole.values()), add_special_tokens=False)):
+            ids[i] = array("I", [a for a, _ in found.offsets] if self.starts else found.ids).tobytes()
+        return ids
+
+    def _encode_words(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known, self.attached = {}, set()
         cut = [[] if "\0" in t else t.replace(" ", "\0 ").split("\0") for t in texts]

@@ -159,7 +159,8 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
 
     ``start`` counts the ids of all documents before it, ``ids`` are
     little-endian unsigned 32-bit integers.  Only documents that run over the
-    end of a block are put together by a shuffle.
+    end of a block are put together by a shuffle.  The offsets of the files,
+    one number each, are sent to all tasks.
     """
     blocks = spark.read.schema(_BLOCKS).parquet(path)
     columns = "part int, doc_id bigint, start bigint, piece int, ids binary"
@@ -178,7 +179,7 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("total"))
     offsets = parts.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
-    return whole.unionByName(split).join(offsets, "part").select(
+    return whole.unionByName(split).join(F.broadcast(offsets), "part").select(
         "doc_id", (F.col("before") + F.col("start")).alias("start"), "ids"
     )
 

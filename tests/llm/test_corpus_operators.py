@@ -18,7 +18,7 @@ from quarry.llm import decontamination, licenses, near_duplicates, packing, page
 from quarry.llm.encoding import Encoder
 from quarry.operators.graph import components
 
-ODD = [None, "", "   ", "one", "a  b \n c", "one two three four five", "one two three four five", "é ß 日本 x", "word " * 9000]
+ODD = [None, "", "   ", "one", "a  b \n c", "one two three four five", "one two three four five", "é ß 日本 x", "a<|endoftext|> b", "word " * 9000]
 
 
 def sentences(count: int, seed: int = 5) -> list[str]:
@@ -63,11 +63,12 @@ def encoded(texts, tokenizer):
     return {k: plain.encode(t or "", add_special_tokens=False).ids for k, t in texts.items()}
 
 
-def test_encoder_equals_whole_text_encoding(tokenizer):
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_equals_whole_text_encoding(tokenizer, file):
     from tokenizers import Tokenizer
 
+    tokenizer = os.path.join(os.path.dirname(tokenizer), file)
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
     odd = ["", " a", "a ", "a  b", "x \n y z", "\0 a b", "don't you 's  x", "<|endoftext|> a b", "\x1c a\x1f b", "a b c"]
     for text, ids, starts in zip(odd, Encoder(tokenizer).encode(odd), Encoder(tokenizer, True).encode(odd)):
         expected = plain.encode(text, add_special_tokens=False)
@@ -105,6 +106,16 @@ def test_token_blocks_round_trip(spark, documents, encoded, tokenizer, tmp_path)
         at += len(ids)
 
 
+def test_reading_token_blocks_moves_only_split_documents(spark, documents, tokenizer, tmp_path):
+    token_files.write_token_blocks(documents, "doc_id", "text", str(tmp_path / "t"), tokenizer, end_id=2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = token_files.read_token_blocks(spark, str(tmp_path / "t"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_packing_fills_sequences(documents, encoded, tokenizer):
     pieces, held = packing.pack_documents(documents, "doc_id", "text", tokenizer, capacity=64).collect(), defaultdict(list)
     whole = {k: [*ids, 0] for k, ids in encoded.items()}
