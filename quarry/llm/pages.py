@@ -1,69 +1,79 @@
 """The main text of web pages.
 
 Markup decides where it is clear: what lies inside an article is kept, and
-menus, footers, adverts and the like are left out.  From what remains, runs of
-words are removed that a large part of the host's different texts repeat.
-
-A maximal repeated run is the union of the windows of ``RUN`` words in it, so
-counting windows finds the same words as an order of all suffixes would, and
-needs no task that holds a whole host.
+menus, footers, adverts and the like are left out.  What markup doesn't tell, the
+other pages of a host do.  The words of its pages are put one after the other,
+and their suffixes are ordered; neighbours in that order that start alike are
+runs of words that several pages share.  A run found outside the articles of many
+pages, or in many pages without a marked article, is boilerplate.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.runtime import checkpointed
-
-#: Words that texts must share in a row, and the share of a host's different texts (two at least) that makes them boilerplate.
-RUN, SHARE = 8, 0.25
+#: Words that texts must share in a row, and in how many of a host's different texts: this share, and this number at least.
+RUN, SHARE, TEXTS = 8, 0.25, 3
 
-#: From this many words on, a repeated run may be an article of its own: one of the texts keeps it.
-PASSAGE = 50
+#: A run of so many words is a text of its own, and stays, as does all of a page that would lose a larger share of its words.
+PASSAGE, LOSS = 50, 0.5
 
-#: Repeated windows that are sent to all executors at most.
-BROADCAST_WINDOWS = 200_000
+#: Bytes of HTML that are compared at once.  Hosts with more are cut into several groups of pages.
+GROUP = 16_000_000
 
-#: Elements that never hold the page's article, and those that may be wrapped around it.
+#: Elements without text, and those that never hold the page's article but may be wrapped around it.
 _NO_TEXT = {"script", "style", "noscript", "template", "head", "button", "select", "svg", "iframe"}
 _LEFT_OUT = _NO_TEXT | {"nav", "footer", "aside", "form", "menu", "dialog"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _BLOCKS = {
-    "address", "article", "blockquote", "body", "dd", "div", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6",
+    "address", "article", "blockquote", "body", "dd", "div", "dl", "dt", "figcaption", "figure",
     "header", "hr", "li", "main", "ol", "p", "pre", "section", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
-} | _LEFT_OUT
+} | _LEFT_OUT | _HEADINGS
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+
+#: Class names, ids and roles of what is left out, also as the first or last part of a name (``comment-list``, ``site-footer``).
 _CHROME = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies footer menu nav "
     "navbar navigation newsletter notice popup promo related share sidebar sponsored".split()
 )
+#: First parts of names that tell what an element has around it or inside (``has-sidebar``).
+_LAYOUT = {"has", "with", "no", "without", "hide", "show", "is"}
 
 #: Where a block lies: outside articles, in the page's article, or (from 1 on) in the n-th article inside an element that is left out.
 _OUTSIDE, _MARKED = 0, -1
 
 
+def _is_chrome(name: str) -> bool:
+    first, *others = name.replace("_", "-").split("-")
+    return first in _CHROME or bool(others) and first not in _LAYOUT and others[-1] in _CHROME
+
+
 class _Page(HTMLParser):
-    """Collects blocks of text, and the article in which each lies."""
+    """Collects blocks of text with the article in which each lies, and the words that are left out."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int]] = []
+        self.blocks: list[tuple[str, int, bool]] = []
         self.text: list[str] = []
-        self.open: list[tuple[str, int, bool, bool]] = []
+        self.around: list[str] = []
+        self.open: list[tuple[str, int, bool, bool, bool]] = []
         self.wrapped = 0
 
-    def _inside(self) -> tuple[int, bool, bool]:
-        """The article, whether text is left out, and whether an article in here is left out too."""
-        return self.open[-1][1:] if self.open else (_OUTSIDE, False, False)
+    def _inside(self) -> tuple[int, bool, bool, bool]:
+        """The article, whether text is left out, whether an article in here is left out too, and whether there is no text."""
+        return self.open[-1][1:] if self.open else (_OUTSIDE, False, False, False)
 
     def close_block(self) -> None:
-        article, left_out, _ = self._inside()
         text = " ".join("".join(self.text).split())
-        if text and not left_out:
-            self.blocks.append((text, article))
+        if text:
+            self.blocks.append((text, self._inside()[0], bool(self.open) and self.open[-1][0] in _HEADINGS))
         self.text = []
 
     def handle_starttag(self, tag, attrs):
@@ -75,7 +85,8 @@ class _Page(HTMLParser):
             return
         if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
             self.open.pop()
-        article, left_out, closed = self._inside()
+        article, left_out, closed, silent = self._inside()
+        chrome = False
         if tag in ("article", "main"):
             if article == _OUTSIDE and not closed:
                 # A page has one main element, but comments and teasers can be articles as well.
@@ -83,10 +94,10 @@ class _Page(HTMLParser):
                 article, left_out = self.wrapped if left_out and tag == "article" else _MARKED, False
         elif tag not in ("html", "body"):
             names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower().split()
-            chrome = tag in _LEFT_OUT or tag == "header" and article == _OUTSIDE or not _CHROME.isdisjoint(names)
+            chrome = tag in _LEFT_OUT or tag == "header" and article == _OUTSIDE or any(map(_is_chrome, names))
             closed = closed or tag in _NO_TEXT or chrome and article != _OUTSIDE
-            left_out = left_out or chrome
-        self.open.append((tag, article, left_out, closed))
+            silent = silent or tag in _NO_TEXT
+        self.open.append((tag, article, left_out or chrome, closed, silent))
 
     def handle_endtag(self, tag):
         if tag in _BLOCKS:
@@ -96,116 +107,165 @@ class _Page(HTMLParser):
             del self.open[at:]
 
     def handle_data(self, data):
-        if not self._inside()[1]:
-            self.text.append(data)
+        _, left_out, _, silent = self._inside()
+        if not silent:
+            (self.around if left_out else self.text).append(data)
 
 
-def main_blocks(html: str | None) -> list[str]:
-    """The blocks of the page's article, or all its blocks outside menus and the like if none is marked.
+def page_blocks(html: str | None) -> tuple[list[tuple[str, bool]], bool, str]:
+    """The page's blocks with a mark for headings, whether they are a marked article, and the words around them.
 
-    An article inside an element that would be left out counts if it is the page's only one.
+    Without a marked article these are all blocks outside menus and the like.
+    An article inside an element that would be left out counts if it is the
+    page's only one.
     """
     page = _Page()
     page.feed(html or "")
     page.close()
     page.close_block()
-    marked = [text for text, article in page.blocks if article == _MARKED]
-    if not marked and page.wrapped == 1:
-        marked = [text for text, article in page.blocks if article == 1]
-    return marked or [text for text, article in page.blocks if article == _OUTSIDE]
+    inside = {article for _, article, _ in page.blocks}
+    article = _MARKED if _MARKED in inside else 1 if page.wrapped == 1 and 1 in inside else _OUTSIDE
+    main = [(text, heading) for text, where, heading in page.blocks if where == article]
+    others = [text for text, where, _ in page.blocks if where != article]
+    return main, article != _OUTSIDE, " ".join(" ".join([*others, *page.around]).split())
 
 
 def _parse(batches):
+    names = ["page_id", "url", "host", "part", "blocks", "headings", "marked", "around"]
     for batch in batches:
         for at in range(0, batch.num_rows, 200):
             part = batch.slice(at, 200)
-            blocks = pa.array([main_blocks(h) for h in part.column(2).to_pylist()], pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays([*part.columns[:2], blocks], ["page_id", "url", "blocks"])
-
-
-def _windows(blocks: Column) -> Column:
-    """A hash of each ``RUN`` neighbouring words, in text order."""
-    words = F.flatten(F.transform(blocks, lambda b: F.split(b, " ")))
-    # An array of one element, transformed, computes the words once.
-    hashed = F.transform(
-        F.array(words),
-        lambda w: F.when(
-            F.size(w) >= RUN,
-            F.transform(F.sequence(F.lit(0), F.size(w) - RUN), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(RUN)])),
-        ).otherwise(F.array().cast("array<bigint>")),
-    )
-    return F.flatten(hashed)
+            pages = [page_blocks(h) for h in part.column(4).to_pylist()]
+            found = [
+                pa.array([[text for text, _ in main] for main, _, _ in pages], pa.list_(pa.string())),
+                pa.array([[heading for _, heading in main] for main, _, _ in pages], pa.list_(pa.bool_())),
+                pa.array([marked for _, marked, _ in pages]),
+                pa.array([around for _, _, around in pages], pa.string()),
+            ]
+            yield pa.RecordBatch.from_arrays([*part.columns[:4], *found], names)
 
 
-def _boilerplate(parsed: DataFrame) -> DataFrame:
-    """``host``, ``window`` and ``first``, the least text that has it, for windows that much of a host repeats."""
-    # Equal texts of a host count once.
-    texts = parsed.filter(F.size("blocks") > 0).groupBy("host", "text_id").agg(F.first("blocks").alias("blocks"))
-    # The window null stands in every text: it counts the texts of a host.
-    found = texts.select("host", "text_id", F.explode(F.array_append(F.array_distinct(_windows(F.col("blocks"))), F.lit(None))).alias("window"))
-    counted = found.groupBy("host", "window").agg(F.count(F.lit(1)).alias("texts"), F.min("text_id").alias("first"))
-    counted = checkpointed(counted.filter("texts > 1"))
-    hosts = counted.filter("window is null").select("host", F.col("texts").alias("all_texts"))
-    often = counted.filter("window is not null").join(hosts, "host").filter(F.col("texts") >= SHARE * F.col("all_texts"))
-    return checkpointed(often.select("host", "window", "first"))
+def suffix_classes(words: np.ndarray, depth: int = RUN) -> np.ndarray:
+    """For each position the rank of the suffix that starts there, equal where suffixes share their first ``depth`` words.
 
+    Ranks by one word give those by two, these give those by four, and so on.
+    ``depth`` is a power of two.
+    """
+    rank, step = np.unique(words, return_inverse=True)[1], 1
+    while step < depth:
+        after = np.append(rank[step:] + 1, np.zeros(min(step, len(rank)), np.int64))
+        rank, step = np.unique(rank * (len(words) + 1) + after, return_inverse=True)[1], 2 * step
+    return rank
 
-def extract_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``text`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
-    Blocks are joined by line feeds in page order.  A null or empty page has an
-    empty text.  Rows that share an id are pages of their own.  Pages without a
-    host are compared with each other.  Pages of a host with equal texts keep
-    or lose the same words.
+def boilerplate(streams: list[list[str]], groups: list[int], texts: list[int], counts: list[bool], needed: list[int]) -> list[np.ndarray]:
+    """Which words of each stream belong to runs that enough texts of their group share.
+
+    ``groups`` and ``texts`` tell where a stream belongs; only those with a true
+    value in ``counts`` are evidence.  ``needed`` is a number of texts for each group.
     """
-    parsed = pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(_parse, "page_id bigint, url string, blocks array<string>")
-    host = F.xxhash64(F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")))
-    parsed = parsed.select("*", host.alias("host"), F.xxhash64("blocks").alias("text_id"))
-    repeated = _boilerplate(parsed)
-
-    # At most 1 / SHARE texts' worth of windows a host, however many pages it has.
-    by_host = repeated.groupBy("host").agg(F.collect_list("window").alias("often"), F.collect_list("first").alias("first"))
-    if repeated.count() <= BROADCAST_WINDOWS:
-        by_host = F.broadcast(by_host)
-    rows = parsed.join(by_host, "host", "left")
-    whole = F.array_join("blocks", "\n")
-    windows = F.when(F.col("often").isNotNull(), _windows(F.col("blocks")))
-    # One row an element: the windows are computed once.
-    rows = rows.select("page_id", "url", "blocks", "text_id", "often", "first", F.explode(F.array(windows)).alias("windows"))
-    met = F.arrays_overlap("windows", "often")
-    hidden = F.array_intersect("windows", "often")
-    own = F.array_intersect(
-        hidden, F.transform(F.filter(F.arrays_zip("often", "first"), lambda x: x["first"] == F.col("text_id")), lambda x: x["often"])
-    )
-    without = F.udf(_without, "string", useArrow=False)
-    some = F.when(met, F.struct(hidden.alias("hidden"), own.alias("own"), F.col("windows").alias("windows")))
-    return rows.select("page_id", "url", F.coalesce(without(F.when(met, F.col("blocks")), some), whole).alias("text"))
-
-
-def _without(blocks: list[str] | None, found) -> str | None:
-    """The blocks without repeated runs, except for long ones that this text keeps."""
-    if found is None:
-        return None
-    hidden, own = set(found.hidden), set(found.own)
-    left_out: set[int] = set()
-    run: list[int] = []
-    for at in [i for i, w in enumerate(found.windows) if w in hidden] + [len(found.windows) + RUN]:
-        if run and at > run[-1] + RUN:
-            _leave_out(run, [i for i in run if found.windows[i] in own], left_out)
-            run = []
-        run.append(at)
-    at, kept = 0, []
-    for block in blocks:
+    sizes = np.array([len(s) + 1 for s in streams])
+    words = np.fromiter((hash(w) for s in streams for w in (*s, "")), np.int64, sizes.sum())
+    group, text = np.repeat(groups, sizes), np.repeat(texts, sizes)
+    # Hosts don't share words, and the end of each stream is a word of its own.
+    words ^= group * np.int64(0x1E3779B97F4A7C15)
+    ends = sizes.cumsum() - 1
+    words[ends] = np.arange(len(ends)) - (1 << 62)
+    rank = suffix_classes(words)
+    proof = np.repeat(counts, sizes)
+    seen = np.unique(rank[proof] * len(sizes) * 2 + text[proof]) // (len(sizes) * 2)
+    often = np.bincount(seen, minlength=len(words))[rank] >= np.asarray(needed)[group]
+    change = np.zeros(len(words) + RUN + 1, np.int64)
+    change[: len(words)] += often
+    change[RUN : RUN + len(words)] -= often
+    return np.split(change.cumsum()[: len(words)] > 0, ends[:-1] + 1)
+
+
+def _without(blocks: list[str], headings: list[bool], marked: bool, hidden: np.ndarray) -> str:
+    """The blocks without hidden words; a marked article only loses whole blocks, and no headings."""
+    kept, at = [], 0
+    bounds = np.flatnonzero(np.diff(np.concatenate([[0], hidden.astype(np.int8), [0]])))
+    for start, end in zip(bounds[::2], bounds[1::2]):
+        if end - start >= PASSAGE:
+            hidden[start:end] = False
+    if not marked and hidden.mean() > LOSS:
+        return "\n".join(blocks)
+    for block, heading in zip(blocks, headings):
         words = block.split(" ")
-        kept.append(" ".join(w for i, w in enumerate(words, at) if i not in left_out))
+        gone = hidden[at : at + len(words)]
         at += len(words)
+        if marked:
+            kept.append("" if gone.all() and not heading else block)
+        else:
+            kept.append(" ".join(w for w, g in zip(words, gone) if not g))
     return "\n".join(b for b in kept if b)
 
 
-def _leave_out(run: list[int], own: list[int], left_out: set[int]) -> None:
-    """Add the words of the windows of one maximal run, less those of a long run that are kept here."""
-    words = {i + k for i in run for k in range(RUN)}
-    left_out |= words - {i + k for i in own for k in range(RUN)} if len(words) >= PASSAGE else words
+def _main_texts(pages: list[dict]) -> Iterator[str]:
+    """The text of each page; ``pages`` holds all pages of some groups."""
+    keys = [(p["host"], p["part"], p["marked"], "\n".join(p["blocks"]), p["around"]) for p in pages]
+    texts = {k: i for i, k in enumerate(dict.fromkeys(keys))}
+    sizes: dict[tuple, int] = {}
+    for host, part, *_ in texts:
+        sizes[host, part] = sizes.get((host, part), 0) + 1
+    groups = {g: i for i, g in enumerate(sizes)}
+    result = {k: k[3] for k in texts}
+    # Too few texts prove nothing.
+    compared = [k for k in texts if sizes[k[:2]] >= TEXTS]
+    if compared:
+        streams = [s.replace("\n", " ").split(" ") for k in compared for s in (k[3], k[4])]
+        hidden = boilerplate(
+            streams,
+            [groups[k[:2]] for k in compared for _ in range(2)],
+            [i for i in range(len(compared)) for _ in range(2)],
+            [proof for k in compared for proof in (not k[2], True)],
+            [max(TEXTS, -int(-SHARE * n // 1)) for n in sizes.values()],
+        )[::2]
+        parts = {k: (p["blocks"], p["headings"], p["marked"]) for k, p in zip(keys, pages)}
+        result |= {k: _without(*parts[k], h[:-1].copy()) for k, h in zip(compared, hidden) if h.any()}
+    return (result[k] for k in keys)
+
+
+def _extract(batches):
+    """Main texts of a partition in which the pages of a group follow each other."""
+    rows = (row for batch in batches for at in range(0, batch.num_rows, 200) for row in batch.slice(at, 200).to_pylist())
+    held, size = [], 0
+
+    def texts():
+        found = [[p["page_id"] for p in held], [p["url"] for p in held], list(_main_texts(held))]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(found, (pa.int64(), pa.string(), pa.string()))], ["page_id", "url", "text"])
+
+    for _, group in groupby(rows, key=lambda r: (r["host"], r["part"])):
+        for row in group:
+            held.append(row)
+            size += len(row["around"]) + sum(map(len, row["blocks"]))
+        if size >= GROUP // 4:
+            yield texts()
+            held, size = [], 0
+    if held:
+        yield texts()
+
+
+def extract_text(pages: DataFrame, group: int = GROUP) -> DataFrame:
+    """``page_id``, ``url`` and ``text`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
+
+    Blocks are joined by line feeds in page order.  A null or empty page has an
+    empty text.  Rows that share an id are pages of their own.  Pages without a
+    host are compared with each other.  Equal texts of a host count once.  Other
+    columns are left out.  A host's pages are dealt into groups of about
+    ``group`` bytes, each large enough to show what the host repeats.
+    """
+    host = F.xxhash64(F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")))
+    rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html")
+    large = rows.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html")) / F.lit(group)).alias("parts")).filter("parts > 1")
+    # At most one row for each ``group`` bytes of HTML.
+    rows = rows.join(F.broadcast(large), "host", "left")
+    part = F.pmod(F.monotonically_increasing_id(), F.coalesce("parts", F.lit(1)))
+    parsed = rows.select("page_id", "url", "host", part.alias("part"), "html").mapInArrow(
+        _parse, "page_id bigint, url string, host bigint, part bigint, blocks array<string>, headings array<boolean>, marked boolean, around string"
+    )
+    dealt = parsed.repartition("host", "part").sortWithinPartitions("host", "part")
+    return dealt.mapInArrow(_extract, "page_id bigint, url string, text string")
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:

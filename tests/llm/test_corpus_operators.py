@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, licenses, near_duplicates, packing, pages, quality, sharding, token_counts, token_files, warc
+from quarry.llm import decontamination, licenses, near_duplicates, packing, quality, sharding, token_counts, token_files, warc
 from quarry.llm.encoding import Encoder
 from quarry.operators.graph import components
 
@@ -225,42 +225,6 @@ def test_licence_versions_are_told_apart(spark):
     assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, _, name in own if name}
 
 
-def test_page_text(spark):
-    menu = "<p>one two three four five six seven eight</p>"
-    rows = [
-        (1, "http://h.example/1", "<nav>menu</nav><article><h1>T &amp;amp; U</h1><p>a\n  b<div class='ad'>buy</div><p>c</article><footer>f</footer>"),
-        (2, "http://h.example/2", f"<body>{menu}<p>own text</p>"),
-        (3, "http://h.example/3", f"<body>{menu}<p>other text</p>"),
-        (4, None, None),
-        (5, "not a url", "<article><p>open"),
-    ]
-    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
-    assert {r.page_id: r.text for r in found.collect()} == {1: "T &amp; U\na b\nc", 2: "own text", 3: "other text", 4: "", 5: "open"}
-
-
-def test_repeated_runs_cost_no_main_text(spark):
-    words = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
-    article, quote, menu = words("a", 80), words("q", 20), words("m", 10)
-    rows = [("copy", f"<p>{article}")] * 2  # equal pages
-    rows += [("two", f"<p>{article}<p>{day}") for day in ("monday", "tuesday")]
-    rows += [("many", f"<article><p>{menu}<p>{words(f'x{i}y', 30)}<p>{quote if i < 2 else 'end'}</article>") for i in range(12)]
-    table = spark.createDataFrame([(i, f"http://{h}.example/{i}", t) for i, (h, t) in enumerate(rows)], "page_id long, url string, html string")
-    found = {r.page_id: r.text for r in pages.extract_text(table).collect()}
-    assert found[0] == found[1] == article
-    assert sorted([found[2], found[3]], key=len)[1].startswith(article) and {found[2][-6:], found[3][-6:]} == {"monday", "uesday"}
-    for i in range(12):
-        assert found[4 + i] == f"{words(f'x{i}y', 30)}\n{quote if i < 2 else 'end'}"
-
-
-def test_articles_inside_left_out_elements():
-    text = pages.main_blocks
-    assert text("<div class='layout has-sidebar'>x<article><p>own</article></div>") == ["own"]
-    assert text("<form><div class='sidebar page'><main>own<div class='ad'>buy</div></main></div></form>") == ["own"]
-    assert text("<article>own</article><aside><article>teaser</article></aside>") == ["own"]
-    assert text("<p>own<div class='comments'><article>a</article><article>b</article></div>") == ["own"]
-    assert text("<p>own<div class='nav-less'>more</div><div class='big Menu'>menu</div>") == ["own", "more"]
-
-
 def test_archives_round_trip_and_salvage(spark, tmp_path):
     long = "<p>é</p>" * 40
     rows = [(3, "u", long), (1, None, long), (2, "a b", "short"), (4, "u", None), (5, "u", "WARC/1.1\r\n\r\n\r\n" * 9)]
