@@ -4,15 +4,19 @@ Markup decides where it is clear: what lies inside an article is kept, and
 menus, footers, adverts and the like are left out.  What markup doesn't tell, the
 other pages of a host do.  The words of its pages are put one after the other,
 and their suffixes are ordered; neighbours in that order that start alike are
-runs of words that several pages share.  A run found outside the articles of many
-pages, or in many pages without a marked article, is boilerplate.
+runs of words that several pages share.  A run found around the articles of many
+pages, or in many pages without a marked article, is boilerplate.  Pages without a
+marked article lose it.  Marked articles stay whole: sites quote their sentences in
+menus and teasers too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 from itertools import groupby
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +30,18 @@ RUN, SHARE, TEXTS = 8, 0.25, 3
 PASSAGE, LOSS = 50, 0.5
 
 #: Bytes of HTML that are compared at once.  Hosts with more are cut into several groups of pages.
-GROUP = 16_000_000
+GROUP = 2_000_000
+
+#: Characters that are searched for runs together, of one group or of many small ones.
+TOGETHER = 4_000_000
 
 #: Elements without text, and those that never hold the page's article but may be wrapped around it.
 _NO_TEXT = {"script", "style", "noscript", "template", "head", "button", "select", "svg", "iframe"}
 _LEFT_OUT = _NO_TEXT | {"nav", "footer", "aside", "form", "menu", "dialog"}
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _BLOCKS = {
-    "address", "article", "blockquote", "body", "dd", "div", "dl", "dt", "figcaption", "figure",
+    "address", "article", "blockquote", "body", "dd", "div", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6",
     "header", "hr", "li", "main", "ol", "p", "pre", "section", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
-} | _LEFT_OUT | _HEADINGS
+} | _LEFT_OUT
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 #: Class names, ids and roles of what is left out, also as the first or last part of a name (``comment-list``, ``site-footer``).
@@ -60,7 +66,7 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, bool]] = []
+        self.blocks: list[tuple[str, int]] = []
         self.text: list[str] = []
         self.around: list[str] = []
         self.open: list[tuple[str, int, bool, bool, bool]] = []
@@ -73,7 +79,7 @@ class _Page(HTMLParser):
     def close_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self._inside()[0], bool(self.open) and self.open[-1][0] in _HEADINGS))
+            self.blocks.append((text, self._inside()[0]))
         self.text = []
 
     def handle_starttag(self, tag, attrs):
@@ -112,8 +118,8 @@ class _Page(HTMLParser):
             (self.around if left_out else self.text).append(data)
 
 
-def page_blocks(html: str | None) -> tuple[list[tuple[str, bool]], bool, str]:
-    """The page's blocks with a mark for headings, whether they are a marked article, and the words around them.
+def page_blocks(html: str | None) -> tuple[list[str], bool, str]:
+    """The page's blocks, whether they are a marked article, and the words around them.
 
     Without a marked article these are all blocks outside menus and the like.
     An article inside an element that would be left out counts if it is the
@@ -123,23 +129,22 @@ def page_blocks(html: str | None) -> tuple[list[tuple[str, bool]], bool, str]:
     page.feed(html or "")
     page.close()
     page.close_block()
-    inside = {article for _, article, _ in page.blocks}
+    inside = {article for _, article in page.blocks}
     article = _MARKED if _MARKED in inside else 1 if page.wrapped == 1 and 1 in inside else _OUTSIDE
-    main = [(text, heading) for text, where, heading in page.blocks if where == article]
-    others = [text for text, where, _ in page.blocks if where != article]
+    main = [text for text, where in page.blocks if where == article]
+    others = [text for text, where in page.blocks if where != article]
     return main, article != _OUTSIDE, " ".join(" ".join([*others, *page.around]).split())
 
 
 def _parse(batches):
-    names = ["page_id", "url", "host", "part", "blocks", "headings", "marked", "around"]
+    names = ["page_id", "url", "host", "part", "text", "marked", "around"]
     for batch in batches:
         for at in range(0, batch.num_rows, 200):
             part = batch.slice(at, 200)
             pages = [page_blocks(h) for h in part.column(4).to_pylist()]
             found = [
-                pa.array([[text for text, _ in main] for main, _, _ in pages], pa.list_(pa.string())),
-                pa.array([[heading for _, heading in main] for main, _, _ in pages], pa.list_(pa.bool_())),
-                pa.array([marked for _, marked, _ in pages]),
+                pa.array(["\n".join(main) for main, _, _ in pages], pa.string()),
+                pa.array([marked for _, marked, _ in pages], pa.bool_()),
                 pa.array([around for _, _, around in pages], pa.string()),
             ]
             yield pa.RecordBatch.from_arrays([*part.columns[:4], *found], names)
@@ -158,11 +163,11 @@ def suffix_classes(words: np.ndarray, depth: int = RUN) -> np.ndarray:
     return rank
 
 
-def boilerplate(streams: list[list[str]], groups: list[int], texts: list[int], counts: list[bool], needed: list[int]) -> list[np.ndarray]:
+def boilerplate(streams: Sequence[list[str]], groups: Sequence[int], texts: Sequence[int], needed: list[int]) -> list[np.ndarray]:
     """Which words of each stream belong to runs that enough texts of their group share.
 
-    ``groups`` and ``texts`` tell where a stream belongs; only those with a true
-    value in ``counts`` are evidence.  ``needed`` is a number of texts for each group.
+    ``groups`` and ``texts`` tell where a stream belongs, ``needed`` how many
+    texts of each group must share a run.
     """
     sizes = np.array([len(s) + 1 for s in streams])
     words = np.fromiter((hash(w) for s in streams for w in (*s, "")), np.int64, sizes.sum())
@@ -172,8 +177,8 @@ def boilerplate(streams: list[list[str]], groups: list[int], texts: list[int], c
     ends = sizes.cumsum() - 1
     words[ends] = np.arange(len(ends)) - (1 << 62)
     rank = suffix_classes(words)
-    proof = np.repeat(counts, sizes)
-    seen = np.unique(rank[proof] * len(sizes) * 2 + text[proof]) // (len(sizes) * 2)
+    texts_up_to = max(texts) + 1
+    seen = np.unique(rank * texts_up_to + text) // texts_up_to
     often = np.bincount(seen, minlength=len(words))[rank] >= np.asarray(needed)[group]
     change = np.zeros(len(words) + RUN + 1, np.int64)
     change[: len(words)] += often
@@ -181,48 +186,43 @@ def boilerplate(streams: list[list[str]], groups: list[int], texts: list[int], c
     return np.split(change.cumsum()[: len(words)] > 0, ends[:-1] + 1)
 
 
-def _without(blocks: list[str], headings: list[bool], marked: bool, hidden: np.ndarray) -> str:
-    """The blocks without hidden words; a marked article only loses whole blocks, and no headings."""
-    kept, at = [], 0
+def _without(text: str, hidden: np.ndarray) -> str:
+    """The text without its hidden words."""
     bounds = np.flatnonzero(np.diff(np.concatenate([[0], hidden.astype(np.int8), [0]])))
     for start, end in zip(bounds[::2], bounds[1::2]):
         if end - start >= PASSAGE:
             hidden[start:end] = False
-    if not marked and hidden.mean() > LOSS:
-        return "\n".join(blocks)
-    for block, heading in zip(blocks, headings):
+    if hidden.mean() > LOSS:
+        return text
+    kept, at = [], 0
+    for block in text.split("\n"):
         words = block.split(" ")
-        gone = hidden[at : at + len(words)]
+        kept.append(" ".join(w for w, gone in zip(words, hidden[at:]) if not gone))
         at += len(words)
-        if marked:
-            kept.append("" if gone.all() and not heading else block)
-        else:
-            kept.append(" ".join(w for w, g in zip(words, gone) if not g))
     return "\n".join(b for b in kept if b)
 
 
 def _main_texts(pages: list[dict]) -> Iterator[str]:
     """The text of each page; ``pages`` holds all pages of some groups."""
-    keys = [(p["host"], p["part"], p["marked"], "\n".join(p["blocks"]), p["around"]) for p in pages]
-    texts = {k: i for i, k in enumerate(dict.fromkeys(keys))}
-    sizes: dict[tuple, int] = {}
-    for host, part, *_ in texts:
-        sizes[host, part] = sizes.get((host, part), 0) + 1
-    groups = {g: i for i, g in enumerate(sizes)}
+    keys = [(p["host"], p["part"], p["marked"], p["text"], p["around"]) for p in pages]
+    texts = list(dict.fromkeys(keys))
+    sizes = Counter(k[:2] for k in texts)
+    numbers = {g: i for i, g in enumerate(sizes)}
+    # A marked article proves nothing and loses nothing, nor do too few texts.
+    streams = [
+        (numbers[k[:2]], i, part.replace("\n", " ").split(" "))
+        for i, k in enumerate(texts)
+        if sizes[k[:2]] >= TEXTS
+        for part in (k[4:] if k[2] else k[3:])
+    ]
     result = {k: k[3] for k in texts}
-    # Too few texts prove nothing.
-    compared = [k for k in texts if sizes[k[:2]] >= TEXTS]
-    if compared:
-        streams = [s.replace("\n", " ").split(" ") for k in compared for s in (k[3], k[4])]
-        hidden = boilerplate(
-            streams,
-            [groups[k[:2]] for k in compared for _ in range(2)],
-            [i for i in range(len(compared)) for _ in range(2)],
-            [proof for k in compared for proof in (not k[2], True)],
-            [max(TEXTS, -int(-SHARE * n // 1)) for n in sizes.values()],
-        )[::2]
-        parts = {k: (p["blocks"], p["headings"], p["marked"]) for k, p in zip(keys, pages)}
-        result |= {k: _without(*parts[k], h[:-1].copy()) for k, h in zip(compared, hidden) if h.any()}
+    if streams:
+        groups, owners, words = zip(*streams)
+        hidden = boilerplate(words, groups, owners, [max(TEXTS, ceil(SHARE * n)) for n in sizes.values()])
+        loose: dict[int, np.ndarray] = {}
+        for i, found in zip(owners, hidden):
+            loose.setdefault(i, found[:-1])
+        result |= {texts[i]: _without(texts[i][3], h) for i, h in loose.items() if not texts[i][2] and h.any()}
     return (result[k] for k in keys)
 
 
@@ -238,8 +238,8 @@ def _extract(batches):
     for _, group in groupby(rows, key=lambda r: (r["host"], r["part"])):
         for row in group:
             held.append(row)
-            size += len(row["around"]) + sum(map(len, row["blocks"]))
-        if size >= GROUP // 4:
+            size += len(row["around"]) + len(row["text"])
+        if size >= TOGETHER:
             yield texts()
             held, size = [], 0
     if held:
@@ -262,7 +262,7 @@ def extract_text(pages: DataFrame, group: int = GROUP) -> DataFrame:
     rows = rows.join(F.broadcast(large), "host", "left")
     part = F.pmod(F.monotonically_increasing_id(), F.coalesce("parts", F.lit(1)))
     parsed = rows.select("page_id", "url", "host", part.alias("part"), "html").mapInArrow(
-        _parse, "page_id bigint, url string, host bigint, part bigint, blocks array<string>, headings array<boolean>, marked boolean, around string"
+        _parse, "page_id bigint, url string, host bigint, part bigint, text string, marked boolean, around string"
     )
     dealt = parsed.repartition("host", "part").sortWithinPartitions("host", "part")
     return dealt.mapInArrow(_extract, "page_id bigint, url string, text string")

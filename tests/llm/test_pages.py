@@ -35,7 +35,7 @@ def test_markup_decides(spark):
 
 def test_articles_inside_left_out_elements():
     def main(html):
-        return [text for text, _ in pages.page_blocks(html)[0]]
+        return pages.page_blocks(html)[0]
 
     assert main("<div class='layout has-sidebar'>x<article><p>own</article></div>") == ["own"]
     assert main("<form><div class='sidebar page'><main>own<div class='ad'>buy</div></main></div></form>") == ["own"]
@@ -45,16 +45,16 @@ def test_articles_inside_left_out_elements():
 
 
 def test_what_a_host_repeats_is_left_out(spark):
-    menu, notice, passage, title = words("m", 10), words("n", 9), words("p", 60), words("t", 9)
+    menu, notice, passage = words("m", 10), words("n", 9), words("p", 60)
     own = [words(f"x{i}y", 40) for i in range(8)]
     loose = [("http://loose.example/", f"<p>{menu}<p>{o}<p>{passage}") for o in own]
-    # A notice that other pages show outside their articles, and the title of an article that they recommend.
-    marked = [("http://marked.example/", f"<aside>{notice} <p>{title}</aside><article><p>{o}<p>{menu}</article>") for o in own]
-    marked += [("http://marked.example/", f"<article><h1>{title}</h1><p>{notice}<p>{own[0]}</article>")]
+    # A notice that other pages show around their articles.
+    marked = [("http://marked.example/", f"<aside>{notice}</aside><article><p>{o}<p>{menu}</article>") for o in own]
+    marked += [("http://marked.example/", f"{part}<p>{notice}<p>{own[0]}") for part in ("<article>", "")]
     copies = [("http://copies.example/", f"<p>{own[0]}<p>day {i}") for i in range(4)]
     two = [("http://two.example/", f"<p>{menu}<p>{o}") for o in own[:2]]
     found = texts(spark, [*loose, *marked, *copies, *two])
-    expected = [f"{o}\n{passage}" for o in own] + [f"{o}\n{menu}" for o in own] + [f"{title}\n{own[0]}"]
+    expected = [f"{o}\n{passage}" for o in own] + [f"{o}\n{menu}" for o in own] + [f"{notice}\n{own[0]}", own[0]]
     expected += [f"{own[0]}\nday {i}" for i in range(4)] + [f"{menu}\n{o}" for o in own[:2]]
     assert found == dict(enumerate(expected))
     # Cut into small groups, a host still shows what it repeats.
@@ -66,13 +66,13 @@ def test_suffix_order_finds_all_repeated_runs():
     rng = random.Random(6)
     for _ in range(30):
         streams = [[rng.choice("abc") for _ in range(rng.randrange(60))] for _ in range(8)]
-        groups, counts = [rng.randrange(2) for _ in streams], [rng.random() < 0.8 for _ in streams]
-        found = pages.boilerplate(streams, groups, list(range(8)), counts, [2, 3])
+        groups = [rng.randrange(2) for _ in streams]
+        found = pages.boilerplate(streams, groups, list(range(8)), [2, 3])
         runs = [{tuple(s[i : i + pages.RUN]) for i in range(len(s) - pages.RUN + 1)} for s in streams]
         for stream, group, hidden in zip(streams, groups, found):
             expected = np.zeros(len(stream) + 1, bool)
             for i in range(len(stream) - pages.RUN + 1):
                 run = tuple(stream[i : i + pages.RUN])
-                if sum(run in r for r, g, c in zip(runs, groups, counts) if g == group and c) >= (2, 3)[group]:
+                if sum(run in r for r, g in zip(runs, groups) if g == group) >= (2, 3)[group]:
                     expected[i : i + pages.RUN] = True
             assert (hidden == expected).all()
