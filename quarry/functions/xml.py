@@ -23,7 +23,7 @@ ROOT_CLOSE = r"^</([A-Za-z_][\w.:-]*)>$"
 
 # Entities decoded by ``unescape_xml``; numeric references are decoded too.
 NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}
-ENTITY_HEAD = r"^(#[xX][0-9a-fA-F]{1,6}|#[0-9]{1,7}|amp|lt|gt|quot|apos);"
+ENTITY_HEAD = r"^(#[xX]0*[0-9a-fA-F]{1,6}|#0*[0-9]{1,7}|amp|lt|gt|quot|apos);"
 
 
 def line_text(value: Column) -> Column:
@@ -104,11 +104,10 @@ def well_formed_row(text: Column) -> Column:
 def _decode_piece(piece: Column) -> Column:
     """Decode the entity that opens ``piece`` (the text after an ``&``)."""
     ent = F.regexp_extract(piece, ENTITY_HEAD, 1)
-    hex_digits = F.when(
-        ent.startswith("#x") | ent.startswith("#X"), F.substring(ent, 3, 8)
-    ).otherwise(F.conv(F.substring(ent, 2, 8), 10, 16))
+    digits = F.regexp_extract(ent, "^#[xX]?0*([0-9a-fA-F]+)$", 1)
+    hex_digits = F.when(ent.startswith("#x") | ent.startswith("#X"), digits).otherwise(F.conv(digits, 10, 16))
     point = F.conv(hex_digits, 16, 10).cast("bigint")
-    is_character = (F.length(ent) <= 10) & (point.between(1, 0xD7FF) | point.between(0xE000, 0x10FFFF))
+    is_character = point.between(1, 0xD7FF) | point.between(0xE000, 0x10FFFF)
     # A reference to no character stays as it was written.
     safe = F.when(is_character, F.lpad(hex_digits, 8, "0"))
     char = F.coalesce(F.decode(F.unhex(safe), "utf-32"), F.concat(F.lit("&"), ent, F.lit(";")))

@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import analysis, ranking, scoring, sketches, weights
+from quarry.operators import analysis, ranking, scoring, sketches, spelling, weights
 from quarry.operators.graph import link_components as components_of
 from quarry.operators.votes import vote_totals as totals_of
 from quarry.plans import index as index_plan
-from quarry.plans import results, search as search_plan
+from quarry.plans import phrases, results, search as search_plan
 from quarry.runtime import checkpointed, new_work_dir
-from quarry.sources import dump, validate
+from quarry.sources import dump, references, validate
 from quarry.sources.lines import read_line_table, spread
 
 LINE_TABLES = ("post_lines", "vote_lines", "link_lines", "badge_lines", "tag_lines")
@@ -222,6 +222,10 @@ def dump_profile(spark: SparkSession, root: str) -> DataFrame:
     return validate.dump_profile(all_lines(spark, root))
 
 
+def dangling_references(spark: SparkSession, root: str) -> DataFrame:
+    return references.dangling_references({name: lines(spark, root, name) for name in references.REFERENCES})
+
+
 # ---------------------------------------------------------------------------
 # Saved index
 
@@ -341,6 +345,14 @@ def tfidf_for_query(spark: SparkSession, root: str) -> DataFrame:
     return search_plan.tfidf_for_query(corpus(spark, root), query_log(spark, root))
 
 
+def phrase_search(spark: SparkSession, root: str) -> DataFrame:
+    return phrases.phrase_search(corpus(spark, root), query_log(spark, root))
+
+
+def correct_queries(spark: SparkSession, root: str) -> DataFrame:
+    return spelling.correct_queries(query_log(spark, root), checkpointed(doc_frequency(spark, root)))
+
+
 def fetch_bodies(spark: SparkSession, root: str) -> DataFrame:
     posts = corpus(spark, root)
     queries = query_log(spark, root)

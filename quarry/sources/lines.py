@@ -53,28 +53,32 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 def number_lines(raw: DataFrame) -> DataFrame:
     """Give each line of a text-source DataFrame its file name and 1-based line number.
 
-    ``raw`` comes from the text source with ``_metadata`` available; a
-    ``file`` partition column, as ``write_dump_files`` leaves, names the dump
-    file, otherwise the file's own name does.  Lines of
+    ``raw`` comes from the text source with ``_metadata`` available.  Where it
+    has a ``file`` partition column, as ``write_dump_files`` leaves, that names
+    the dump file, and all parts in its folder belong to it in the order of
+    their names; otherwise each file is one of its own.  Lines of
     one file split are contiguous within a task and in order, so a line's
     number is its position within its split plus the line count of the file's
     earlier splits.  The per-split table has one row per split, so the window
     that accumulates the offsets is small however large the files are.
     """
-    name = F.col("file") if "file" in raw.columns else F.col("_metadata.file_name")
+    in_parts = "file" in raw.columns
+    name = F.col("file") if in_parts else F.col("_metadata.file_name")
+    path = F.col("_metadata.file_path")
     tagged = raw.select(
-        F.col("_metadata.file_path").alias("path"),
+        (F.regexp_replace(path, "/[^/]*$", "") if in_parts else path).alias("whole"),
+        path.alias("path"),
         name.alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"),
         F.col("value"),
     )
-    splits = tagged.groupBy("path", "block").agg(
+    splits = tagged.groupBy("whole", "path", "block").agg(
         F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n")
     )
-    before = Window.partitionBy("path").orderBy("block")
+    before = Window.partitionBy("whole").orderBy("path", "block")
     splits = splits.withColumn("offset", F.sum("n").over(before) - F.col("n"))
-    return tagged.join(splits, ["path", "block"]).select(
+    return tagged.join(splits.drop("whole"), ["path", "block"]).select(
         "file",
         (F.col("seq") - F.col("first_seq") + F.col("offset") + 1).alias("line_no"),
         "value",
@@ -87,18 +91,22 @@ def scan_dump_files(spark: SparkSession, path: str) -> DataFrame:
     The separator is LF only, so a file with CRLF endings keeps one line per
     LF and a lone CR never splits a line.
     """
-    raw = spark.read.option("lineSep", "\n").text(path)
+    reader = spark.read.option("lineSep", "\n")
+    raw = reader.text(path)
+    if "file" in raw.columns:
+        # A declared type keeps a name such as 007 as it is.
+        raw = reader.schema("value string, file string").text(path)
     return number_lines(raw)
 
 
 def write_dump_files(lines: DataFrame, path: str) -> None:
     """Write every dump file of a line table as text, lines in order.
 
-    Each ``file`` value becomes its own folder ``file=<name>`` holding that
-    file's lines in ``line_no`` order, one part per file.
+    Each ``file`` value becomes its own folder ``file=<name>``.  A large file's
+    lines are written by several tasks, as parts whose names are in line order.
     """
     (
-        lines.repartition("file")
+        lines.repartitionByRange("file", "line_no")
         .sortWithinPartitions("file", "line_no")
         .select("file", "value")
         .write.mode("errorifexists")
