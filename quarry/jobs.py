@@ -321,14 +321,14 @@ def posting_lists(spark: SparkSession, root: str) -> DataFrame:
 
 def search(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "search")
-    found = search_plan.search(corpus(spark, root), query_log(spark, root))
+    found = search_plan.best_posts(corpus(spark, root), query_log(spark, root))
     return results.write_search(spark, found, corpus(spark, root), out)
 
 
 def search_one(spark: SparkSession, root: str, q: str | None = None) -> DataFrame:
     text = popular_query(spark, root) if q is None else q
     out = new_work_dir(spark, "search-one")
-    found = search_plan.search(corpus(spark, root), search_plan.one_query(spark, text))
+    found = search_plan.best_posts(corpus(spark, root), search_plan.one_query(spark, text))
     written = results.write_search(spark, found, corpus(spark, root), out)
     return written.select("rank", "doc_id", "score", "body")
 
@@ -356,13 +356,13 @@ def correct_queries(spark: SparkSession, root: str) -> DataFrame:
 def fetch_bodies(spark: SparkSession, root: str) -> DataFrame:
     posts = corpus(spark, root)
     queries = query_log(spark, root)
-    hits = search_plan.search(posts, queries).select("query_id", "doc_id")
+    hits = search_plan.best_posts(posts, queries)
     small = search_plan.hits_are_small(queries)
     return search_plan.fetch_bodies(posts, hits, small).select("query_id", "doc_id", "body")
 
 
 def results_write_ids(spark: SparkSession, root: str) -> DataFrame:
-    found = search_plan.search(corpus(spark, root), query_log(spark, root))
+    found = search_plan.best_posts(corpus(spark, root), query_log(spark, root))
     out = new_work_dir(spark, "result-ids")
     results.write_result_ids(found, out)
     return results.read_result_ids(spark, out)
@@ -371,7 +371,7 @@ def results_write_ids(spark: SparkSession, root: str) -> DataFrame:
 def results_write_bodies(spark: SparkSession, root: str) -> DataFrame:
     posts = corpus(spark, root)
     queries = query_log(spark, root)
-    hits = search_plan.search(posts, queries).select("query_id", "doc_id")
+    hits = search_plan.best_posts(posts, queries)
     small = search_plan.hits_are_small(queries)
     out = new_work_dir(spark, "result-bodies")
     results.write_result_bodies(search_plan.fetch_bodies(posts, hits, small), out)

@@ -22,7 +22,6 @@ from quarry.operators.analysis import query_terms, query_tf, row_terms, tokenize
 from quarry.operators.ranking import K, top_k
 from quarry.operators.scoring import (
     BROADCAST_ROWS,
-    broadcast_if_small,
     broadcast_when,
     is_small,
     score_queries,
@@ -135,15 +134,14 @@ def hits_are_small(queries: DataFrame, k: int = K) -> bool:
     return is_small(queries.select("query_id"), BROADCAST_ROWS // max(k, 1))
 
 
-def latest_bodies(corpus: DataFrame, hits: DataFrame, small: bool = False) -> DataFrame:
-    """``(doc_id, body)`` for the hit ids; of several rows with one id, the last one.
+def hit_rows(corpus: DataFrame, hits: DataFrame, small: bool = False) -> DataFrame:
+    """The corpus rows with the ids of ``hits``; ``small`` says whether the hits passed the broadcast size check."""
+    return corpus.join(broadcast_when(hits.select("doc_id").distinct(), small), "doc_id", "left_semi")
 
-    "Last" is in ``(file, line_no)`` order when the corpus has those columns.
-    ``small`` says whether the hits passed the broadcast size check.
-    """
-    ids = broadcast_when(hits.select("doc_id").distinct(), small)
-    rows = corpus.join(ids, "doc_id", "left_semi")
-    if "file" in corpus.columns:
+
+def latest_bodies(rows: DataFrame) -> DataFrame:
+    """``(doc_id, body)``, of several rows with one id the last in ``(file, line_no)`` order where those columns exist."""
+    if "file" in rows.columns:
         pick = F.max_by("body", F.struct("file", "line_no"))
     else:
         pick = F.any_value("body")
@@ -165,15 +163,20 @@ def fetch_bodies(corpus: DataFrame, hits: DataFrame, small: bool | None = None)
     )
 
 
-def search(corpus: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
-    """One-shot search: per query the ``k`` best posts with rank, score and body.
+def best_posts(corpus: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
+    """``(query_id, rank, doc_id, score)``: the ``k`` best posts of every query.
 
     A query of exactly one token ranks by that term's TF-IDF weight, any other
     by the cosine over the query's terms.
     """
     scores = score_corpus(corpus, queries, single_token_rule=True)
-    best = top_k(scores, ["query_id"], "score", "doc_id", k)
-    bodies = latest_bodies(corpus, best, hits_are_small(queries, k))
+    return top_k(scores, ["query_id"], "score", "doc_id", k).select("query_id", "rank", "doc_id", "score")
+
+
+def search(corpus: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
+    """One-shot search: ``best_posts`` with the body of each post."""
+    best = best_posts(corpus, queries, k)
+    bodies = latest_bodies(hit_rows(corpus, best, hits_are_small(queries, k)))
     return best.join(bodies, "doc_id", "left").select("query_id", "rank", "doc_id", "score", "body")
 
 
@@ -185,10 +188,11 @@ def index_postings_for(index: SavedIndex, qtf: DataFrame) -> tuple[DataFrame, Da
     """
     qset = qtf.select("term").distinct().withColumn("bucket", index.bucket_of(F.col("term")))
     buckets = sorted(r["bucket"] for r in qset.select("bucket").distinct().collect())
-    here, side = F.col("bucket").isin(buckets), broadcast_if_small(qset)
-    postings = index.postings.filter(here).join(side, ["bucket", "term"], "left_semi")
-    idf_table = index.idf.filter(here).join(side, ["bucket", "term"], "left_semi")
-    return postings.select("term", "doc_id", "weight"), idf_table.select("term", "idf")
+    here, small = F.col("bucket").isin(buckets), is_small(qset)
+    idf_table = index.idf.filter(here).join(broadcast_when(qset, small), ["bucket", "term"], "left_semi").select("term", "idf")
+    postings = index.postings.filter(here).select("term", "doc_id", "tf")
+    known = postings.join(F.broadcast(idf_table), "term") if small else with_idf(postings, idf_table, F.lit(index.n_docs))
+    return known.select("term", "doc_id", (F.col("tf") * F.col("idf")).alias("weight")), idf_table
 
 
 def search_index(index: SavedIndex, queries: DataFrame) -> DataFrame:

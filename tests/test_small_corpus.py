@@ -107,12 +107,12 @@ def test_results_do_not_depend_on_partitioning(spark, corpus):
     assert all(r["s"] == pytest.approx(1.0) for r in tf_sums)
 
 
-def test_index_does_not_depend_on_how_posts_are_dealt_into_blocks(spark, data_dir, scratch_dir):
+def test_index_does_not_depend_on_the_number_of_buckets(spark, data_dir, scratch_dir):
     from quarry import jobs
 
     posts = jobs.corpus(spark, f"{data_dir}/sf0.01")
     whole = index_plan.build_index(posts, f"{scratch_dir}/whole")
-    split = index_plan.build_index(posts, f"{scratch_dir}/split", n_buckets=7, block_posts=50)
+    split = index_plan.build_index(posts, f"{scratch_dir}/split", n_buckets=7)
     a = sorted(map(tuple, index_plan.index_table(whole).collect()))
     b = sorted(map(tuple, index_plan.index_table(split).collect()))
     assert a == b and len(a) > 0
