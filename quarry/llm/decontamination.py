@@ -9,6 +9,7 @@ are dropped, and what remains is aligned within the band.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -16,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.runtime import checkpointed
+
 #: Characters of benchmark text that tasks hold at a time; more take further scans.
 BLOCK_CHARS = 8_000_000
 
-#: Length of the q-grams, and edits allowed per hundred characters of a passage.
+#: Length of the q-grams, and edits allowed per hundred characters of a passage.  Shorter q-grams serve passages too short for these.
 GRAM = 12
+SHORT_GRAM = 8
 EDITS_PERCENT = 5
 
 #: Texts scanned together hold about this many characters.
@@ -58,8 +62,18 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return (grams * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - _FILTER_BITS)
 
 
+def gram_length(text: str, q: int, percent: int) -> int:
+    """The length of the q-grams by which a passage is found: its own if it is shorter than ``q``."""
+    return min(len(text), q if len(text) + 1 > q * (len(text) * percent // 100 + 1) else SHORT_GRAM)
+
+
+def _stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word runs on over either end of a part of the text."""
+    return not (start and text[start - 1].isalnum() or text[end : end + 1].isalnum())
+
+
 class Passages:
-    """The q-grams of a block of benchmark items."""
+    """The q-grams of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]], q: int, percent: int):
         self.q = q
@@ -108,6 +122,12 @@ class Passages:
             key, passage, edits = self.items[i]
             start = max(diagonal - edits, 0)
             window = text[start : max(diagonal, 0) + 3 * edits + 2 + len(passage)]
+            if len(passage) < GRAM:
+                # A short item must not be part of a word.
+                exact = next((i for i in range(3) if window.startswith(passage, i) and _stands_alone(text, start + i, start + i + len(passage))), -1)
+                if exact >= 0:
+                    best[i] = min(best.get(i, (0, start + exact)), (0, start + exact))
+                continue
             exact = window.find(passage)
             match = (0, start + exact) if exact >= 0 else (align(passage, window, edits), start)
             if match[0] <= edits:
@@ -137,21 +157,39 @@ def align(passage: str, window: str, most: int) -> int:
     return int(row.min())
 
 
-def benchmark_blocks(items: DataFrame, key: str, text: str, chars: int = BLOCK_CHARS) -> list[list[tuple[int, str]]]:
-    """The benchmark, block by block, each of about ``chars`` characters; repeated and empty items are dropped."""
-    blocks, held = [[]], 0
+def benchmark_blocks(items: DataFrame, key: str, text: str, chars: int = BLOCK_CHARS) -> Iterator[list[tuple[int, str]]]:
+    """The benchmark, one block of about ``chars`` characters at a time; repeated and empty items are dropped."""
+    block, held = [], 0
     rows = items.select(F.col(key).cast("long"), text).filter(F.col(text).isNotNull()).distinct().orderBy(key, text)
     for item, passage in rows.toLocalIterator():
         passage = plain(passage)
-        if held + len(passage) > chars and blocks[-1]:
-            blocks.append([])
-            held = 0
-        blocks[-1].append((item, passage))
-        held += len(passage)
-    return blocks
+        if held + len(passage) > chars and block:
+            yield block
+            block, held = [], 0
+        if passage:
+            block.append((item, passage))
+            held += len(passage)
+    yield block
+
+
+def _by_length(items: list[tuple[int, str]], q: int, percent: int) -> list[Passages]:
+    """The items, those found by q-grams of one length together."""
+    lengths: dict[int, list[tuple[int, str]]] = {}
+    for key, text in items:
+        lengths.setdefault(gram_length(text, q, percent), []).append((key, text))
+    return [Passages(some, length, percent) for length, some in lengths.items()]
+
+
+def _scan(texts: list[str | None], classes: list[Passages]) -> list[list[tuple[int, int, int]]]:
+    """The passages in each text."""
+    found = [[] for _ in texts]
+    for passages in classes:
+        for own, more in zip(found, _scan_together(texts, passages)):
+            own += more
+    return found
 
 
-def _scan(texts: list[str | None], passages: Passages) -> list[list[tuple[int, int, int]]]:
+def _scan_together(texts: list[str | None], passages: Passages) -> list[list[tuple[int, int, int]]]:
     """The passages in each text; short texts are first tried together."""
     found, at = [[] for _ in texts], 0
     while at < len(texts):
@@ -171,7 +209,7 @@ def _scan(texts: list[str | None], passages: Passages) -> list[list[tuple[int, i
 
 
 def _search(batches, items: list[tuple[int, str]], q: int, percent: int):
-    passages = Passages(items, q, percent)
+    passages = _by_length(items, q, percent)
     names = ["doc_id", "item_id", "position", "edits"]
     for batch in batches:
         keys = batch.column(0).to_pylist()
@@ -181,7 +219,7 @@ def _search(batches, items: list[tuple[int, str]], q: int, percent: int):
 
 
 def _keep(batches, items: list[tuple[int, str]], q: int, percent: int, column: int):
-    passages = Passages(items, q, percent)
+    passages = _by_length(items, q, percent)
     for batch in batches:
         yield batch.filter(pa.array([not found for found in _scan(batch.column(column).to_pylist(), passages)], pa.bool_()))
 
@@ -192,17 +230,18 @@ def find_passages(
     """``doc_id``, ``item_id``, ``position`` and ``edits`` for every item that a row's text holds.
 
     Letter case and the kind of white space don't count; ``position`` is that
-    in the text so simplified.  An item may differ by ``percent`` edits per
-    hundred characters.  Items shorter than ``q`` characters, null texts and
-    empty texts match nothing.  The benchmark is read in blocks of bounded
-    size, one scan of the rows for each.
+    in the text so simplified, for an edited item that of the part compared.  An item may differ by ``percent`` edits per
+    hundred characters.  Items shorter than ``q`` characters must stand there as
+    whole words, without an edit.  Null and empty texts match nothing.  The
+    benchmark is read in blocks of bounded size, one scan of the rows for each.
     """
     found = None
     documents = rows.select(F.col(key).cast("long"), text)
     for block in benchmark_blocks(items, item_key, item_text):
         search = partial(_search, items=block, q=q, percent=percent)
         part = documents.mapInArrow(search, "doc_id bigint, item_id bigint, position bigint, edits bigint")
-        found = part if found is None else found.unionByName(part)
+        # What a block found is written before the next one is read.
+        found = part if found is None else checkpointed(found.unionByName(part))
     return found
 
 

@@ -97,17 +97,19 @@ def signature(tokens: np.ndarray) -> bytes | None:
 
 
 @lru_cache(maxsize=4)
-def _levels(percent: int) -> list[tuple[int, int]]:
-    """For classes of set sizes: the largest size, and how many combinations to index.
+def _levels(percent: int) -> list[tuple[int, int, int]]:
+    """For classes of set sizes: the largest size, how many combinations to index, and how many may be empty.
 
     Linked sets lie in one class or in neighbouring ones.  A few combinations
-    are added to those that can differ, since some may be empty.
+    are added to those that can differ, since some may be empty.  Where small
+    sets of a class have fewer shingles than can differ, there are no
+    combinations (0), and its shingles are indexed one by one.
     """
     levels, low = [], 1
     while low < 1 << 40:
         high = 100 * low // percent
         differ = (high + 100 * high // percent) * (100 - percent) // (100 + percent)
-        levels.append((high, differ + 1 + differ // 16))
+        levels.append((high, differ + 1 + differ // 16 if low > differ else 0, differ // 16))
         low = high + 1
     return levels
 
@@ -120,12 +122,13 @@ def combinations(tokens: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarr
     similarity is at least ``percent`` share one in the smaller set's class.
     """
     levels, out = _levels(percent), ([], [])
-    own = int(np.searchsorted([h for h, _ in levels], len(tokens)))
+    own = int(np.searchsorted([h for h, _, _ in levels], len(tokens)))
     for level in range(max(own - 1, 0), own + 1):
-        high, parts = levels[level]
-        spare = parts - 1 - (high + 100 * high // percent) * (100 - percent) // (100 + percent)
+        _, parts, spare = levels[level]
         turn, order = 0, tokens
-        while True:
+        if not parts:
+            out[own - level].append(mixed(tokens + np.uint64(level << 40)))
+        while parts:
             part = ((order >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
             place = part[starts] + np.uint64((level << 40) + (turn << 32))
@@ -140,11 +143,11 @@ def combinations(tokens: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _describe(batches, width: int):
-    names = ["doc_id", "n_shingles", "signature"]
+    names = ["doc_id", "text_id", "n_shingles", "signature"]
     for batch in batches:
         sets = shingles(batch.column(1).to_pylist(), width)
         sizes, signed = pa.array(map(len, sets), pa.int64()), pa.array(map(signature, sets), pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), sizes, signed], names)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), sizes, signed], names)
 
 
 def _forward(keys: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
@@ -232,19 +235,20 @@ def _compare(group: pa.Table, width: int, percent: int) -> pa.Table:
 
 
 def near_duplicates(rows: DataFrame, key: str, text: str, width: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every row.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``text_id`` for every row.
 
     Two documents are linked when the Jaccard similarity of their sets of
     ``width``-word shingles is at least ``percent`` hundredths;
     ``component_id`` is the smallest key reachable over links.  Null, empty
     and blank texts are linked with nothing.  Rows that share a key are
-    compared by their own texts; rows without a key only meet equal texts.  Columns other than ``key`` and ``text`` play
-    no part.
+    compared by their own texts, which ``text_id``, a hash, tells apart; rows
+    without a key only meet equal texts.  Columns other than ``key`` and
+    ``text`` play no part.
     """
     documents = rows.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = checkpointed(
-        documents.mapInArrow(
-            partial(_describe, width=width), "doc_id bigint, n_shingles bigint, signature binary"
+        documents.withColumn("text_id", F.xxhash64("text")).mapInArrow(
+            partial(_describe, width=width), "doc_id bigint, text_id bigint, n_shingles bigint, signature binary"
         )
     )
     # Equal sets count once from here on, under the smallest key that has them.
@@ -290,7 +294,7 @@ def near_duplicates(rows: DataFrame, key: str, text: str, width: int = 5, percen
         "signature", F.coalesce("component_id", "doc_id").alias("component_id")
     )
     return described.join(named, "signature", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_id"
     )
 
 
@@ -303,8 +307,10 @@ def linked_documents(spark: SparkSession, tables: str) -> DataFrame:
 def keep_one(rows: DataFrame, key: str, text: str, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``rows`` without near copies: of every component the smallest key stays.
 
-    Rows with a null key stay; rows that share a key stay or go together.
+    Rows with a null key stay, as do null, empty and blank texts.  Rows that
+    share a key are told apart by their texts, so that a text without copies
+    always stays; equal rows stay or go together.
     """
     found = near_duplicates(rows, key, text, width, percent)
-    copies = found.filter("doc_id != component_id").select(F.col("doc_id").alias("__copy")).distinct()
-    return rows.join(copies, F.col(key) == F.col("__copy"), "left_anti")
+    copies = found.filter("doc_id != component_id").select(F.col("doc_id").alias("__copy"), F.col("text_id").alias("__text")).distinct()
+    return rows.join(copies, (F.col(key) == F.col("__copy")) & (F.xxhash64(text) == F.col("__text")), "left_anti")

@@ -182,7 +182,7 @@ def test_benchmark_items_are_found_with_few_edits(spark, documents):
     edited = passage.replace("quick", "quikc").upper()
     rows = [(1, f"before {passage} after"), (2, f"x\n{edited}"), (3, passage[:60]), (4, None), (5, ""), (None, passage)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    items = spark.createDataFrame([(7, passage), (7, passage), (8, None), (9, "short")], "item_id long, text string")
+    items = spark.createDataFrame([(7, passage), (7, passage), (8, None), (9, "zebra")], "item_id long, text string")
     found = decontamination.find_passages(docs, "doc_id", "text", items, "item_id", "text").collect()
     assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(1, 7, 0), (2, 7, 2), (None, 7, 0)}
     kept = decontamination.without_passages(docs, "text", items, "item_id", "text").collect()
@@ -190,6 +190,46 @@ def test_benchmark_items_are_found_with_few_edits(spark, documents):
     assert decontamination.find_passages(docs, "doc_id", "text", items.limit(0), "item_id", "text").count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = [(1, "cat"), (2, "tom-cat"), (3, "a"), (4, "twenty characters ok"), (5, "")]
+    docs = [(1, "Education"), (2, "the  CAT!"), (3, "a tom-cat"), (4, "so twenty charcters ok then"), (5, None), (6, "concat cat")]
+    found = decontamination.find_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), "doc_id", "text", spark.createDataFrame(items, "item_id long, text string"), "item_id", "text"
+    )
+    assert sorted(map(tuple, found.collect())) == [(2, 1, 4, 0), (3, 1, 6, 0), (3, 2, 2, 0), (3, 3, 0, 0), (4, 4, 0, 1), (6, 1, 7, 0)]
+
+
+def test_edits_equal_a_plain_table():
+    draw = random.Random(3)
+    for _ in range(300):
+        passage, window = ("".join(draw.choice("ab") for _ in range(n)) for n in (draw.randrange(12, 16), draw.randrange(12, 24)))
+        row = [0] * (len(window) + 1)
+        for i, x in enumerate(passage, 1):
+            above, row = row, [i]
+            for j, y in enumerate(window, 1):
+                row.append(min(row[-1] + 1, above[j] + 1, above[j - 1] + (x != y)))
+        most = len(window)
+        assert decontamination.align(passage, window, most) == min(row)
+
+
+def test_texts_without_copies_stay_whatever_their_ids(spark):
+    a, b, c = (" ".join(f"{n}{i}" for i in range(40)) for n in "abc")
+    rows = [(5, a, "x"), (7, a + " end", ""), (9, a, "y"), (9, b, ""), (None, c, ""), (11, None, ""), (12, "", "")]
+    kept = near_duplicates.keep_one(spark.createDataFrame(rows, "doc_id long, text string, text_id string"), "doc_id", "text").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(5, a), (9, b), (None, c), (11, None), (12, "")}
+
+
+@pytest.mark.parametrize("percent", [30, 50, 60, 70, 85])
+def test_similar_sets_share_a_combination(percent):
+    draw = np.random.default_rng(percent)
+    for size in [1, 2, 3, 4, 7, 20, 90] * 4:
+        tokens = np.sort(draw.integers(0, 2**64, size, dtype=np.uint64))
+        other = tokens[: max(1, -(-percent * size // 100))]
+        low, high = near_duplicates.combinations(other, percent), near_duplicates.combinations(tokens, percent)
+        # In the smaller set's class, where the larger one lies in it or above it.
+        assert set(low[0]) & (set(high[0]) | set(high[1]))
+
+
 def test_counts_equal_a_plain_count(documents, texts):
     for r in quality.with_counts(documents, "text", "found").collect():
         text = texts[r.doc_id] or ""
