@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import analysis, ranking, scoring, sketches, spelling, weights
+from quarry.operators import analysis, ranking, scoring, sketches, spelling, tagging, weights
 from quarry.operators.graph import link_components as components_of
 from quarry.operators.votes import vote_totals as totals_of
 from quarry.plans import index as index_plan
-from quarry.plans import phrases, results, search as search_plan
+from quarry.plans import phrases, results, search as search_plan, similar
 from quarry.runtime import checkpointed, new_work_dir
 from quarry.sources import dump, references, validate
 from quarry.sources.lines import read_line_table, spread
@@ -349,6 +349,16 @@ def phrase_search(spark: SparkSession, root: str) -> DataFrame:
     return phrases.phrase_search(corpus(spark, root), query_log(spark, root))
 
 
+def similar_posts(spark: SparkSession, root: str) -> DataFrame:
+    return similar.similar_posts(tfidf(spark, root))
+
+
+def suggest_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Up to three tags for every question without one, learned from the other questions."""
+    asked = tagging.questions(lines(spark, root, "question_lines"))
+    return tagging.suggest_tags(asked.filter(F.size("tags") == 0), *tagging.learn_tags(asked))
+
+
 def correct_queries(spark: SparkSession, root: str) -> DataFrame:
     return spelling.correct_queries(query_log(spark, root), checkpointed(doc_frequency(spark, root)))
 

@@ -120,10 +120,10 @@ QUERY_CTE = query_cte()
 def all_queries() -> dict[str, str]:
     """Every job's reference SQL, by job name."""
     from quarry.operators import analysis, ranking, scoring, spelling, votes, weights
-    from quarry.plans import phrases, search
+    from quarry.plans import phrases, search, similar
     from quarry.sources import dump, validate
 
     out: dict[str, str] = {}
-    for module in (analysis, weights, scoring, ranking, search, phrases, spelling, dump, validate, votes):
+    for module in (analysis, weights, scoring, ranking, search, phrases, similar, spelling, dump, validate, votes):
         out.update(getattr(module, "REFERENCE_SQL", {}))
     return out

@@ -7,10 +7,10 @@ import random
 from pyspark.sql import functions as F
 
 from quarry.functions.xml import unescape_xml
-from quarry.operators import spelling
-from quarry.plans import phrases
+from quarry.operators import spelling, tagging
+from quarry.plans import phrases, similar
 from quarry.sources import references
-from quarry.sources.lines import scan_dump_files, write_dump_files
+from quarry.sources.lines import read_line_table, scan_dump_files, write_dump_files
 
 
 def test_phrases_count_overlaps_and_stay_within_a_row(spark):
@@ -98,3 +98,42 @@ def test_large_dump_files_are_written_in_several_ordered_parts(spark, scratch_di
     parts = spark.read.text(f"{scratch_dir}/dump/file=007").select("_metadata.file_name").distinct().count()
     assert parts > 1
     assert sorted(map(tuple, scan_dump_files(spark, f"{scratch_dir}/dump").collect())) == sorted(rows)
+
+
+def test_tags_are_learned_from_words(spark):
+    rng = random.Random(1)
+    topics = {"c++": "pointer template linker", "web-dev": "browser style page", "sql": "table join index"}
+    rows = []
+    for i in range(300):
+        tag, words = rng.choice(list(topics.items()))
+        tags = "" if i % 10 == 0 else f' Tags="&lt;{tag}&gt;"'
+        rows.append((i, f'<row Id="{i}" PostTypeId="1" Title="the {rng.choice(words.split())}" Body="how the {rng.choice(words.split())}"{tags} />', tag))
+    rows += [(300, '<row Id="300" PostTypeId="1" Body="123" />', None), (301, '<row Id="301" PostTypeId="1" />', None), (302, "<row Id=", None)]
+    lines = spark.createDataFrame([("q.xml", i, line) for i, line, _ in rows], "file string, line_no long, value string")
+    asked = tagging.questions(lines)
+    weights, odds = tagging.learn_tags(asked)
+    found = tagging.suggest_tags(asked.filter(F.size("tags") == 0), weights, odds, k=1).collect()
+    assert {r.doc_id: r.tag for r in found} == {i: tag for i, _, tag in rows if i % 10 == 0 and i < 300}
+
+
+def test_suggestions_beat_the_commonest_tag(spark, data_dir):
+    asked = tagging.questions(read_line_table(spark, f"{data_dir}/sf0.01/question_lines.parquet"))
+    held, right, commonest = tagging.held_out_accuracy(asked)
+    assert held > 300 and right > 0.5 * held > 4 * commonest
+
+
+def test_similar_posts_equal_all_pairs_in_small_blocks(spark):
+    rng = random.Random(9)
+    weights = {d: {f"t{rng.randrange(12)}": rng.randrange(1, 9) / 4 for _ in range(rng.randrange(1, 7))} for d in range(60)}
+    rows = [(t, d, w) for d, own in weights.items() for t, w in own.items()]
+    expected = set()
+    for d, own in weights.items():
+        scores = []
+        for e, other in weights.items():
+            shared = own.keys() & other.keys()
+            if e != d and shared:
+                norms = sum(w * w for w in own.values()) * sum(other[t] ** 2 for t in shared)
+                scores.append((-round(sum(own[t] * other[t] for t in shared) / norms**0.5, 6), e))
+        expected |= {(d, rank, e, -s) for rank, (s, e) in enumerate(sorted(scores)[:4], 1)}
+    found = similar.similar_posts(spark.createDataFrame(rows, "term string, doc_id long, weight double"), k=4, block=25, group=20)
+    assert {(r.doc_id, r["rank"], r.similar_doc_id, round(r.score, 6)) for r in found.collect()} == expected
