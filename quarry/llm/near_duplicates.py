@@ -32,7 +32,7 @@ BLOCK_WEIGHT = 1_000_000
 PER_DOCUMENT = 250
 
 #: Combinations a task gathers before it passes them on.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
 
 #: Texts whose words are hashed together.
 TOGETHER = 200
@@ -51,7 +51,7 @@ class _WordHashes(dict):
     """64-bit hashes of words, each computed once."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 250_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
