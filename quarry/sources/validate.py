@@ -24,24 +24,29 @@ from quarry.reference_sql import POST_ROWS_CTE, WS
 
 def validate_envelope(lines: DataFrame) -> DataFrame:
     """Per file: declaration first, a root open tag next, the matching close tag last."""
-    trimmed = trim_ws(line_text(F.col("value")))
+    text = trim_ws(line_text(F.col("value")))
     # Blank lines count for nothing, but a file that has no others still gets its row.
-    text = F.when(trimmed != "", trimmed)
-    present = lines.select("file", F.when(text.isNotNull(), F.col("line_no")).alias("line_no"), text.alias("t"))
-    decl = is_declaration(F.col("t"))
-    per_file = present.groupBy("file").agg(
-        F.min_by("t", "line_no").alias("first"),
-        F.min_by(F.when(~decl, F.col("t")), F.when(~decl, F.col("line_no"))).alias("first_body"),
-        F.max_by("t", "line_no").alias("last"),
+    filled = F.when(text != "", F.col("line_no"))
+    # What a line means for the envelope is short; its text stays out of the aggregation.
+    read = lines.select(
+        "file",
+        filled.alias("line_no"),
+        is_declaration(text).alias("decl"),
+        root_tag_name(text).alias("open"),
+        root_tag_name(text, closing=True).alias("close"),
+    )
+    per_file = read.groupBy("file").agg(
+        F.min_by(F.struct("decl", "open"), "line_no").alias("first"),
+        F.min_by("open", F.when(~F.col("decl"), F.col("line_no"))).alias("body_open"),
+        F.max_by("close", "line_no").alias("root_close"),
     )
-    has_decl = F.coalesce(is_declaration(F.col("first")), F.lit(False))
-    root_open = root_tag_name(F.when(has_decl, F.col("first_body")).otherwise(F.col("first")))
-    root_close = root_tag_name(F.col("last"), closing=True)
+    has_decl = F.coalesce(F.col("first.decl"), F.lit(False))
+    root_open = F.when(has_decl, F.col("body_open")).otherwise(F.col("first.open"))
     out = per_file.select(
         "file",
         has_decl.alias("has_declaration"),
         root_open.alias("root_open"),
-        root_close.alias("root_close"),
+        "root_close",
     )
     ok = (
         F.col("has_declaration")
@@ -79,12 +84,12 @@ def duplicate_ids(lines: DataFrame) -> DataFrame:
     keyed = rows.select(
         "file",
         "line_no",
-        trim_ws(F.col("text")).alias("t"),
+        F.unhex(F.sha2(trim_ws(F.col("text")), 256)).alias("digest"),
         attribute(attribute_pairs(F.col("text")), "Id").try_cast("bigint").alias("doc_id"),
     ).filter(F.col("doc_id").isNotNull())
     grouped = keyed.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("t").alias("n_variants"),
+        F.count_distinct("digest").alias("n_variants"),
         F.min(F.struct("file", "line_no")).alias("first"),
     )
     return grouped.filter(F.col("n_rows") >= 2).select(
