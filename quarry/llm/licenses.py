@@ -1,19 +1,29 @@
-"""Finding licence notices in texts: MinHash over windows, then exact containment.
+"""Finding licence notices and full licence texts: MinHash over windows, then exact containment.
 
 Texts are cut into overlapping windows twice as long as the notices of a size
 class, so that every notice lies whole in one window.  A window that holds four
 fifths of a notice has a similarity of at least 0.2 to it; with 32 bands of one
 MinHash value it meets the notice with a probability above 0.999.  The words
 that tell a licence from its relatives, its name and version, must all be there.
+
+Full texts are found in the same way, in windows of up to 16,384 shingles.  Their
+MinHash values come from a fixed share of all shingles, about 64 a text; the
+containment is that of the whole text.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.runtime import new_work_dir
+
 #: Words in a shingle, MinHash bands, and share of a notice's shingles that must be there.
 WIDTH, BANDS, CONTAINED = 3, 32, 0.8
+#: Shingles of a full text that take part in its MinHash values, at most about.
+SAMPLED = 64
 
 _GNU = "it under the terms of the {} as published by the Free Software Foundation, either version {} of the License"
 _BSD = (
@@ -124,6 +134,89 @@ def scan_notices(rows: DataFrame, key: str, text: str, notices: DataFrame | list
     )
 
 
+def license_texts(spark: SparkSession) -> DataFrame:
+    """``license`` (SPDX identifier) and ``text``: the full licence texts that come with the library."""
+    files = [f for f in resources.files(__package__).joinpath("license_texts").iterdir() if f.name.endswith(".txt")]
+    texts = [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in files]
+    return spark.createDataFrame(texts, "license string, text string")
+
+
+def _prepared(licenses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The licences with their shingles and relatives, and their MinHash values, as saved tables.
+
+    Relatives share at least half the shingles of the shorter text.
+    """
+    spark = licenses.sparkSession
+    known = _with_shingles(licenses.select("license", F.col("text").alias("__text")), "__text").filter(F.size("shingles") > 0)
+    size_class = F.pow(F.lit(2), F.ceil(F.log2(F.size("shingles")))).cast("int")
+    known = known.select("license", size_class.alias("class"), F.array_distinct("shingles").alias("own"))
+    each = known.select("license", F.size("own").alias("n"), F.explode("own").alias("shingle"))
+    others = each.select(F.col("license").alias("other"), F.col("n").alias("m"), "shingle")
+    shared = each.join(others, "shingle").filter("license != other").groupBy("license", "n", "other", "m").count()
+    relatives = shared.filter(2 * F.col("count") >= F.least("n", "m")).groupBy("license").agg(F.collect_set("other").alias("relatives"))
+    folder = new_work_dir(spark, "license-texts")
+    known.join(relatives, "license", "left").write.parquet(f"{folder}/texts")
+    known = spark.read.parquet(f"{folder}/texts")
+    known.select("license", "class", F.posexplode(_bands(_sample("own"))).alias("band", "value")).distinct().write.parquet(f"{folder}/bands")
+    return known, spark.read.parquet(f"{folder}/bands")
+
+
+def _sample(shingles: str) -> Column:
+    """The same share of equal shingles everywhere in a size class."""
+    rate = F.greatest(F.lit(1), F.floor(F.col("class") / SAMPLED))
+    return F.filter(shingles, lambda h: F.pmod(h, rate) == 0)
+
+
+def scan_texts(rows: DataFrame, key: str, text: str, licenses: DataFrame) -> DataFrame:
+    """``doc_id``, ``license``, ``word`` and ``containment`` for each full licence text that a text holds.
+
+    ``licenses`` has ``license`` and ``text``, of some hundred words at least.
+    Where a text holds four fifths of several related licences, such as
+    neighbouring versions, only the fullest is given, or all that are equally full.
+    ``word`` is where the window begins that holds the licence.  Null and empty
+    texts hold none; rows that share a key are read as one text each.
+    """
+    known, bands = _prepared(licenses)
+    # One entry per power of two: a text needs this many shingles to hold a licence of the class.
+    needed = known.groupBy("class").agg(F.min(F.ceil(CONTAINED * F.size("own"))).alias("least")).collect()
+    if not needed:
+        return rows.select(F.col(key).alias("doc_id"), F.lit("").alias("license"), F.lit(0).alias("word"), F.lit(0.0).alias("containment")).limit(0)
+    classes = F.array(*[F.struct(F.lit(r["class"]).alias("class"), F.lit(r["least"]).alias("least")) for r in needed])
+
+    texts = rows.select(F.col(key).alias("doc_id"), F.col(text).alias("__text"))
+    # Every shingle begins with a word, so it takes two characters at least.
+    texts = texts.filter(F.length("__text") >= 2 * min(r["least"] for r in needed))
+    texts = _with_shingles(texts, "__text").drop("__text")
+    texts = texts.select("*", F.inline(classes)).filter(F.size("shingles") >= F.col("least"))
+    # Windows overlap by half, and the last one reaches the end.
+    last = F.greatest(F.lit(0), F.size("shingles") - F.col("class") - 1)
+    windows = texts.select("*", F.explode(F.sequence(F.lit(0), last, F.col("class"))).alias("word"))
+    windows = _fixed(windows, "window", F.slice("shingles", F.col("word") + 1, 2 * F.col("class"))).drop("shingles", "least")
+    banded = _fixed(windows, "sample", _sample("window")).select(
+        "doc_id", "class", "word", "window", F.posexplode(_bands(F.col("sample"))).alias("band", "value")
+    )
+    contained = F.size(F.array_intersect("own", "window")) / F.size("own")
+    matches = (
+        banded.join(bands, ["class", "band", "value"])
+        .join(known.drop("class"), "license")
+        .select("doc_id", "license", "relatives", "word", contained.alias("containment"))
+        .filter(F.col("containment") >= CONTAINED)
+    )
+    best = F.max(F.struct("containment", (-F.col("word")).alias("back"), "relatives"))
+    found = matches.groupBy("doc_id", "license").agg(best.alias("best")).select("doc_id", "license", "best.*")
+    # A document has at most one entry per licence here.
+    together = found.groupBy("doc_id").agg(F.collect_list(F.struct("license", "back", "containment", "relatives")).alias("all"))
+
+    def fullest(x: Column) -> Column:
+        return ~F.exists("all", lambda y: F.coalesce(F.array_contains(x["relatives"], y["license"]), F.lit(False)) & (y["containment"] > x["containment"]))
+
+    return together.select("doc_id", F.inline(F.filter("all", fullest))).select(
+        "doc_id", "license", (-F.col("back")).alias("word"), "containment"
+    )
+
+
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
-    """Licence notices in all documents."""
-    return scan_notices(spark.read.parquet(f"{tables}/documents.parquet"), "doc_id", "text", NOTICES)
+    """Licence notices and full licence texts in all documents; ``form`` tells which."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    notices = scan_notices(docs, "doc_id", "text", NOTICES).withColumn("form", F.lit("notice"))
+    return notices.unionByName(scan_texts(docs, "doc_id", "text", license_texts(spark)).withColumn("form", F.lit("text")))
