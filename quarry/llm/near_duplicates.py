@@ -11,6 +11,10 @@ Comparing happens within groups of documents chained by shared combinations.
 A group too large for a task is dealt into blocks, and every two blocks meet in
 one task.  Tasks return only the links that hold documents together, never all
 pairs.
+
+Texts are by far the largest part of the data.  They move once, to the groups in
+which they are compared: where documents meet and which are copies is sent to
+the texts, as long as these lists have a bounded number of rows.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import components
+from quarry.operators.scoring import broadcast_if_small
 from quarry.runtime import checkpointed
 
 #: Shingles (plus ``PER_DOCUMENT`` a document) that one block of a group holds.
@@ -32,7 +37,7 @@ BLOCK_WEIGHT = 1_000_000
 PER_DOCUMENT = 250
 
 #: Combinations a task gathers before it passes them on.
-GATHERED = 1_000_000
+GATHERED = 500_000
 
 #: Texts whose words are hashed together.
 TOGETHER = 200
@@ -198,9 +203,10 @@ def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all sets which similar pairs connect."""
     sizes = np.array([len(s) for s in sets])
     ends = np.concatenate([[0], np.cumsum(sizes)])
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
     order = np.argsort(codes, kind="stable")
-    held, code = np.repeat(np.arange(len(sets)), sizes)[order], codes[order]
+    held, code = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order], codes[order]
+    del order
     every = np.arange(codes.max() + 2)
     first = np.searchsorted(code, every)
     seen, found, reached, shrunk = np.zeros(len(sets), bool), [], 0, 0
@@ -284,6 +290,7 @@ def near_duplicates(rows: DataFrame, key: str, text: str, width: int = 5, percen
     def compare(group: pa.Table) -> pa.Table:
         return _compare(group, width, percent)
 
+    meetings = broadcast_if_small(checkpointed(meetings))
     linked = documents.join(meetings, "doc_id").groupBy("group", "low", "high").applyInArrow(compare, "a binary, b binary")
     roots = components(linked)
 
@@ -313,4 +320,5 @@ def keep_one(rows: DataFrame, key: str, text: str, width: int = 5, percent: int
     """
     found = near_duplicates(rows, key, text, width, percent)
     copies = found.filter("doc_id != component_id").select(F.col("doc_id").alias("__copy"), F.col("text_id").alias("__text")).distinct()
+    copies = broadcast_if_small(checkpointed(copies))
     return rows.join(copies, (F.col(key) == F.col("__copy")) & (F.xxhash64(text) == F.col("__text")), "left_anti")

@@ -219,6 +219,16 @@ def test_texts_without_copies_stay_whatever_their_ids(spark):
     assert {(r.doc_id, r.text) for r in kept} == {(5, a), (9, b), (None, c), (11, None), (12, "")}
 
 
+def test_dropping_near_copies_leaves_the_texts_in_place(spark, documents):
+    bound = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = near_duplicates.keep_one(documents, "doc_id", "text")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", bound)
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize("percent", [30, 50, 60, 70, 85])
 def test_similar_sets_share_a_combination(percent):
     draw = np.random.default_rng(percent)
