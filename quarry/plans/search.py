@@ -121,13 +121,13 @@ def query_shares(queries: DataFrame) -> DataFrame:
 
 
 def score_corpus(
-    corpus: DataFrame, queries: DataFrame, single_token_rule: bool
+    corpus: DataFrame, queries: DataFrame, single_token_rule: bool, k: int | None = None
 ) -> DataFrame:
-    """``(query_id, doc_id, score)`` for every match, straight from the corpus."""
+    """``(query_id, doc_id, score)`` for every match, or those that can be among the ``k`` best, straight from the corpus."""
     qtf = query_shares(queries)
     small = is_small(qtf)
     postings, idf_table = query_postings(corpus, qtf, small)
-    return score_queries(qtf, idf_table.select("term", "idf"), postings, single_token_rule, small)
+    return score_queries(qtf, idf_table.select("term", "idf"), postings, single_token_rule, small, k)
 
 
 def hits_are_small(queries: DataFrame, k: int = K) -> bool:
@@ -170,7 +170,7 @@ def best_posts(corpus: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     A query of exactly one token ranks by that term's TF-IDF weight, any other
     by the cosine over the query's terms.
     """
-    scores = score_corpus(corpus, queries, single_token_rule=True)
+    scores = score_corpus(corpus, queries, single_token_rule=True, k=k)
     return top_k(scores, ["query_id"], "score", "doc_id", k).select("query_id", "rank", "doc_id", "score")
 
 
@@ -196,14 +196,16 @@ def index_postings_for(index: SavedIndex, qtf: DataFrame) -> tuple[DataFrame, Da
     return known.select("term", "doc_id", (F.col("tf") * F.col("idf")).alias("weight")), idf_table
 
 
-def search_index(index: SavedIndex, queries: DataFrame) -> DataFrame:
+def search_index(index: SavedIndex, queries: DataFrame, k: int | None = None) -> DataFrame:
     """``(query_id, doc_id, score)``: every match of every query by the index's cosine.
 
+    With ``k`` only matches that can be among a query's ``k`` best are given.
+
     There is no single-token rule here: a one-term query scores 1 on every match.
     """
     qtf = query_shares(queries)
     postings, idf_table = index_postings_for(index, qtf)
-    return score_queries(qtf, idf_table, postings)
+    return score_queries(qtf, idf_table, postings, k=k)
 
 
 def zero_hit_queries(corpus: DataFrame, queries: DataFrame) -> DataFrame:
