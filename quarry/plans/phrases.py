@@ -1,8 +1,8 @@
 """Phrase search: posts that hold a query's words next to each other and in order.
 
-A post can only hold a phrase if it holds the phrase's rarest word.  Posts are
-therefore looked up by that word, and only the posts found have the order of
-their tokens checked.
+Phrases are looked up by their first words, up to ``HEAD`` of them.  Every run of
+one to ``HEAD`` words in a post is a key, so a post meets only phrases that begin
+in it.  Longer phrases then have the rest of their words compared.
 """
 
 from __future__ import annotations
@@ -11,32 +11,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import analyze
-from quarry.operators.analysis import tokenize
+from quarry.operators.analysis import tokenize_by_post
 from quarry.operators.scoring import broadcast_if_small
-from quarry.plans.search import query_idf
 from quarry.reference_sql import QUERY_CTE
 from quarry.runtime import checkpointed
 
+#: Words of a phrase that it is looked up by.
+HEAD = 4
 
-def occurrences(tokens: Column, phrase: Column) -> Column:
-    """At how many positions of the array ``tokens`` the array ``phrase`` starts; overlaps count."""
-    last = F.size(tokens) - F.size(phrase) + 1
-    starts = F.filter(
-        F.sequence(F.lit(1), last),
-        lambda i: (F.get(tokens, i - 1) == F.get(phrase, F.lit(0))) & (F.slice(tokens, i, F.size(phrase)) == phrase),
-    )
-    return F.when(last >= 1, F.size(starts)).otherwise(F.lit(0))
 
+def runs(tokens: Column, longest: int = HEAD) -> Column:
+    """Every run of one to ``longest`` neighbouring ``tokens``: where it starts, how long it is and its text."""
 
-def rarest_words(corpus: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``phrases`` (``phrase`` arrays) with their rarest word as ``term``; those with an unknown word are left out."""
-    words = phrases.select("phrase", F.explode(F.array_distinct("phrase")).alias("term"))
-    known = words.join(query_idf(corpus, words).select("term", "df"), "term", "left")
-    found = known.groupBy("phrase").agg(
-        F.min(F.when(F.col("df").isNotNull(), F.struct("df", "term"))).alias("rarest"),
-        F.bool_and(F.col("df").isNotNull()).alias("all_known"),
-    )
-    return found.filter("all_known").select("phrase", F.col("rarest.term").alias("term"))
+    def of_length(n: int) -> Column:
+        # Tokens hold no spaces, so equal texts are equal words.
+        ends = F.transform(tokens, lambda _, i: F.struct((i + 1).alias("at"), F.array_join(F.slice(tokens, i + 1, n), " ").alias("head")))
+        return F.slice(ends, 1, F.greatest(F.size(tokens) - (n - 1), F.lit(0)))
+
+    return F.concat(*[of_length(n) for n in range(1, longest + 1)])
 
 
 def phrase_search(corpus: DataFrame, queries: DataFrame) -> DataFrame:
@@ -46,14 +38,18 @@ def phrase_search(corpus: DataFrame, queries: DataFrame) -> DataFrame:
     searched once.  Rows of ``corpus`` that share an id are searched one by one
     and their counts added.
     """
-    asked = checkpointed(queries.select("query_id", analyze(F.col("text")).alias("phrase")).filter(F.size("phrase") > 0))
-    anchors = broadcast_if_small(checkpointed(rarest_words(corpus, asked.select("phrase").distinct())))
-    posts = tokenize(corpus).select("doc_id", "tokens")
+    asked = queries.select("query_id", analyze(F.col("text")).alias("phrase")).filter(F.size("phrase") > 0)
+    phrases = asked.groupBy("phrase").agg(F.collect_list(F.struct("query_id")).alias("asked"))
+    phrases = checkpointed(phrases.withColumn("p", F.monotonically_increasing_id()))
+    head = F.array_join(F.slice("phrase", 1, HEAD), " ").alias("head")
+    wanted = broadcast_if_small(phrases.select("p", head, F.when(F.size("phrase") > HEAD, F.col("phrase")).alias("phrase")))
     # explode_outer keeps the optimizer from repeating the analyzer in a size filter.
-    words = posts.select("doc_id", "tokens", F.explode_outer(F.array_distinct("tokens")).alias("term"))
-    found = words.join(anchors, "term").select("doc_id", "phrase", occurrences(F.col("tokens"), F.col("phrase")).alias("n"))
-    held = found.filter("n > 0").groupBy("phrase", "doc_id").agg(F.sum("n").cast("bigint").alias("n"))
-    return held.join(broadcast_if_small(asked), "phrase").select("query_id", "doc_id", "n")
+    posts = tokenize_by_post(corpus).select("doc_id", "tokens", F.explode_outer(runs(F.col("tokens"))).alias("run"))
+    met = posts.select("doc_id", "tokens", F.col("run.at").alias("at"), F.col("run.head").alias("head")).join(wanted, "head")
+    whole = F.col("phrase").isNull() | (F.slice("tokens", F.col("at"), F.size("phrase")) == F.col("phrase"))
+    held = met.filter(whole).groupBy("doc_id", "p").agg(F.count(F.lit(1)).alias("n"))
+    askers = broadcast_if_small(phrases.select("p", F.explode("asked.query_id").alias("query_id")))
+    return held.join(askers, "p").select("query_id", "doc_id", "n")
 
 
 # Reference SQL (DuckDB) for phrase search; see ``quarry.reference_sql``.
