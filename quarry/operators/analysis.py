@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import analyze, markup_strip, term_count_entries
 from quarry.reference_sql import INDEX_CTE, QUERY_CTE, clean_sql
+from quarry.runtime import input_bytes
 
 ROW_TERM_TYPE = "array<struct<term:string,n:int>>"
 
+#: Stored bytes whose texts one task turns into postings, which take some thirty times as much memory.
+TASK_BYTES = 4 << 20
+
 
 def clean(corpus: DataFrame) -> DataFrame:
     """Replace ``body`` by its cleaned text ``clean`` (analyzer steps 1-4)."""
@@ -34,10 +38,12 @@ def tokenize_by_post(corpus: DataFrame) -> DataFrame:
     """``(doc_id, tokens, doc_len)`` with the rows of an id in one task.
 
     Counts per term and post then need no further shuffle, and texts take less
-    space than the postings made from them.  The number of tasks is fixed, as
+    space than the postings made from them.  The number of tasks is given, as
     small partitions of texts become large ones of postings if they are merged.
+    It grows with the stored corpus, so that a task's memory doesn't.
     """
     tasks = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(tasks, -(-input_bytes(corpus) // TASK_BYTES))
     return tokenize(corpus.select("doc_id", "body").repartition(tasks, "doc_id"))
 
 
