@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.analysis import row_terms
+from quarry.operators.scoring import is_small
 from quarry.reference_sql import DOCUMENTS_CORPUS, INDEX_CTE, index_cte
+from quarry.runtime import checkpointed
 
 
 #: Posts in one block when postings are joined with their term's IDF.
@@ -123,10 +125,18 @@ def with_idf(postings: DataFrame, idf_table: DataFrame, n_docs: Column, block_po
     return placed.join(known, ["term", "block"]).drop("block")
 
 
-def tfidf(stats: DataFrame, block_posts: int = BLOCK_POSTS) -> DataFrame:
-    """``(term, doc_id, tf, idf, weight)``: the postings of the inverted index, from ``term_stats``."""
+def tfidf(stats: DataFrame, block_posts: int | None = None) -> DataFrame:
+    """``(term, doc_id, tf, idf, weight)``: the postings of the inverted index, from ``term_stats``.
+
+    A vocabulary of bounded size is sent to all tasks, so that no posting is
+    shuffled or sorted.  With ``block_posts``, or a larger vocabulary, ``with_idf`` joins them.
+    """
     n_docs = n_docs_of(stats)
-    joined = with_idf(term_frequency(stats), idf(doc_frequency(stats), n_docs), n_docs, block_posts)
+    idf_table = checkpointed(idf(doc_frequency(stats), n_docs))
+    if block_posts is None and is_small(idf_table):
+        joined = term_frequency(stats).join(F.broadcast(idf_table), "term")
+    else:
+        joined = with_idf(term_frequency(stats), idf_table, n_docs, block_posts or BLOCK_POSTS)
     return joined.select("term", "doc_id", "tf", "idf", (F.col("tf") * F.col("idf")).alias("weight"))
 
 

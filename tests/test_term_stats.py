@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from quarry.operators import analysis
 from quarry.operators.analysis import tokenize_by_post
-from quarry.operators.weights import term_stats
+from quarry.operators.weights import term_stats, tfidf
 
 
 def test_texts_are_shuffled_instead_of_postings(spark):
@@ -23,3 +23,11 @@ def test_a_larger_corpus_is_analysed_by_more_tasks(spark, tmp_path, monkeypatch)
     tokenized = tokenize_by_post(spark.read.parquet(path))
     assert tokenized.rdd.getNumPartitions() > 20
     assert tokenized.count() == 2000
+
+
+def test_postings_are_weighted_where_they_are(spark):
+    corpus = spark.createDataFrame([(1, "a b a"), (2, "a"), (3, None)], "doc_id long, body string")
+    weighted = tfidf(term_stats(tokenize_by_post(corpus)).localCheckpoint())
+    plan = weighted._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(term" not in plan
+    assert sorted((r.term, r.doc_id) for r in weighted.collect()) == [("a", 1), ("a", 2), ("b", 1)]
